@@ -2,7 +2,8 @@
 
 Each ``clean_*`` keeps every input row (copies included) and maps it through
 the column rules of :mod:`encore.functions.text`, so cleaning is embarrassingly
-parallel and can be applied to a full table or to a change feed alike.
+parallel and can be applied to a full table or to a change feed alike
+(``extra`` names input columns to carry through, such as a feed's ``seq``).
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from encore.functions import text as tx
 from encore.functions.scores import NOW, artist_quality_score, timestamp_lit
 
 
-def clean_artists(raw: DataFrame, now: dt.datetime = NOW, country_aliases: dict[str, str] | None = None) -> DataFrame:
+def clean_artists(raw: DataFrame, now: dt.datetime = NOW, country_aliases: dict[str, str] | None = None,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """Title-case names and genres, map countries to codes and add the id-derived quality score."""
     return raw.select(
         "artist_id",
@@ -30,10 +32,11 @@ def clean_artists(raw: DataFrame, now: dt.datetime = NOW, country_aliases: dict[
         "monthly_listeners",
         artist_quality_score(F.col("artist_id")).alias("quality_score"),
         timestamp_lit(now).alias("processed_at"),
+        *extra,
     )
 
 
-def clean_albums(raw: DataFrame, now: dt.datetime = NOW) -> DataFrame:
+def clean_albums(raw: DataFrame, now: dt.datetime = NOW, extra: tuple[str, ...] = ()) -> DataFrame:
     """Title-case titles and genres, standardize album type and label, flag non-ASCII titles."""
     return raw.select(
         "album_id",
@@ -47,10 +50,11 @@ def clean_albums(raw: DataFrame, now: dt.datetime = NOW) -> DataFrame:
         tx.standardize_label("label_name").alias("label_name"),
         "distribution_region",
         timestamp_lit(now).alias("processed_at"),
+        *extra,
     )
 
 
-def clean_songs(raw: DataFrame, now: dt.datetime = NOW) -> DataFrame:
+def clean_songs(raw: DataFrame, now: dt.datetime = NOW, extra: tuple[str, ...] = ()) -> DataFrame:
     """Title-case titles, copy an English title for non-English songs, unify the featuring prefix."""
     return raw.select(
         "song_id",
@@ -65,10 +69,12 @@ def clean_songs(raw: DataFrame, now: dt.datetime = NOW) -> DataFrame:
         "isrc_code",
         "track_number",
         timestamp_lit(now).alias("processed_at"),
+        *extra,
     )
 
 
-def clean_metrics(raw: DataFrame, now: dt.datetime = NOW, region_aliases: dict[str, str] | None = None) -> DataFrame:
+def clean_metrics(raw: DataFrame, now: dt.datetime = NOW, region_aliases: dict[str, str] | None = None,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """One name per platform and a two-character region code for every play row."""
     return raw.select(
         "metric_id",
@@ -81,6 +87,7 @@ def clean_metrics(raw: DataFrame, now: dt.datetime = NOW, region_aliases: dict[s
         "save_rate",
         "playlist_adds",
         timestamp_lit(now).alias("processed_at"),
+        *extra,
     )
 
 

@@ -288,18 +288,23 @@ def streaming_trends(metrics: DataFrame) -> DataFrame:
     )
 
 
-def approx_streaming_trends(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``streaming_trends`` with a HyperLogLog++ distinct song count per group.
-
-    ``approx_count_distinct`` with a 1% relative standard deviation keeps
-    estimates well inside 5%; small groups (HLL++ uses exact linear counting
-    for low cardinalities) come out exact. One shuffle, no per-song stage.
+def approx_streaming_trends(metrics: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``streaming_trends`` with a sketched distinct song count per group, in one aggregation.
+
+    Uses Spark's built-in HyperLogLog sketches (``hll_sketch_agg``): with
+    2^14 buckets the relative standard error is about 0.8%, so estimates sit
+    far inside 5%; small groups are held as exact hash lists inside the
+    sketch, so their rounded estimates equal the exact count. Sketches merge
+    map-side, so no per-song stage or second shuffle is needed.
     """
     keys = ["metric_date", "platform", "region_code"]
-    return metrics.groupBy(*keys).agg(
-        F.approx_count_distinct("song_id", rsd).cast("double").alias("approx_songs_streamed"),
+    g = metrics.groupBy(*keys).agg(
+        F.hll_sketch_agg("song_id", lg_config_k).alias("_sketch"),
         F.sum("stream_count").alias("total_streams"),
     )
+    return g.select(
+        *keys, F.hll_sketch_estimate("_sketch").cast("double").alias("approx_songs_streamed"), "total_streams"
+    )
 
 
 def contract_alerts(artists: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 90, k: int | None = None) -> DataFrame:

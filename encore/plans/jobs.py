@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.scores import AS_OF
 from encore.operators import cleaning as cl
+from encore.operators import enrich as en
+from encore.operators import quality as qa
 from encore.plans import catalog as cat
 from encore.plans import reports as rp
 from encore.plans import semantic as sm
 from encore.sources.tables import read_table
+from encore.streaming import monitor as mon
 
 
 class Staged:
@@ -241,3 +244,88 @@ def top_songs_in_period_job(spark: SparkSession, root: str, start: dt.date = dt.
 def top_songs_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """The flagship: read RAW, clean, build the catalog rollup, return the ten most engaging songs."""
     return top_songs_by_engagement_job(spark, root)
+
+
+# --- enrichment -------------------------------------------------------------
+
+def translate_titles_job(spark: SparkSession, root: str) -> DataFrame:
+    st = Staged(spark, root)
+    return en.translate_titles(st.songs, st.raw("title_glossary"))
+
+
+def classify_genre_job(spark: SparkSession, root: str) -> DataFrame:
+    return en.classify_genre(Staged(spark, root).raw("raw_artists"))
+
+
+def detect_language_job(spark: SparkSession, root: str) -> DataFrame:
+    return en.detect_language(Staged(spark, root).raw("raw_songs"))
+
+
+def model_enrich_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw artist name sent once to a text model (here an offline stand-in)."""
+
+    def title_case_model(prompts: list[str]) -> list[str]:
+        # Stand-in model: replies with the title-cased text after the prompt's colon.
+        return [p.split(":", 1)[-1].strip().title() for p in prompts]
+
+    raw = Staged(spark, root).raw("raw_artists").select("artist_id", "artist_name")
+    return en.model_enrich(raw, "artist_name", "Correct the spelling and capitalization of this artist name: ",
+                           title_case_model, output="model_name")
+
+
+def estimate_model_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.estimate_model_cost(Staged(spark, root).raw("raw_artists"), "artist_name")
+
+
+# --- quality ------------------------------------------------------------------
+
+def quality_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    st = Staged(spark, root)
+    return qa.quality_scorecard(st.artists, st.songs, st.metrics)
+
+
+def quality_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.quality_overview(quality_scorecard_job(spark, root))
+
+
+def name_consistency_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.name_consistency(Staged(spark, root).raw("raw_artists"))
+
+
+def genre_standardization_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.genre_standardization(Staged(spark, root).artists)
+
+
+def translation_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.translation_coverage(Staged(spark, root).songs)
+
+
+def metadata_completeness_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.metadata_completeness(Staged(spark, root).artists)
+
+
+def quality_history_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.quality_history_latest(Staged(spark, root).raw("quality_history"))
+
+
+def quality_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    return qa.quality_alerts(Staged(spark, root).raw("quality_history"))
+
+
+def constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    st = Staged(spark, root)
+    return qa.constraint_violations({n: st.raw(n) for n in qa.PRIMARY_KEYS})
+
+
+# --- refresh log ------------------------------------------------------------------
+
+def refresh_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return mon.refresh_history(Staged(spark, root).raw("refresh_log"))
+
+
+def refresh_durations_job(spark: SparkSession, root: str) -> DataFrame:
+    return mon.refresh_durations(Staged(spark, root).raw("refresh_log"))
+
+
+def data_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    return mon.data_freshness(Staged(spark, root).raw("refresh_log"))
