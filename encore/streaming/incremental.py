@@ -120,7 +120,8 @@ def log_refresh(spark: SparkSession, log_path: str, refresh_id: int, name: str,
         timestamp_lit(ended).alias("refresh_end_time"),
         timestamp_lit(started).alias("data_timestamp"),
     )
-    row.coalesce(1).write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/name={name}/refresh={refresh_id}")
+    folder = f"{log_path.rstrip('/')}/name={name}/mode={mode}/refresh={refresh_id}"
+    row.coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def derived_store(spark: SparkSession, path: str, entity: str) -> KeyedStore:
@@ -129,11 +130,16 @@ def derived_store(spark: SparkSession, path: str, entity: str) -> KeyedStore:
 
 
 def full_refresh(spark: SparkSession, entity: str, raw: DataFrame, feed: DataFrame, store: KeyedStore,
-                 log_path: str | None = None, refresh_id: int = 0, now: dt.datetime = NOW) -> None:
-    """Rebuild a derived table as the cleaned current RAW table (feed applied, deletes included)."""
+                 log_path: str | None = None, refresh_id: int | None = None, now: dt.datetime = NOW) -> None:
+    """Rebuild a derived table as the cleaned current RAW table (feed applied, deletes included).
+
+    The log row's id defaults to the start time in milliseconds.
+    """
     from encore.streaming.changes import apply_feed
 
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if refresh_id is None:
+        refresh_id = int(started.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     key = ENTITIES[entity][0]
     store.write_base(CLEANERS[entity](apply_feed(raw, feed, key), now))
     if log_path:
