@@ -201,13 +201,15 @@ def platform_daily_streams(trends: DataFrame) -> DataFrame:
 def platform_market_share(daily: DataFrame) -> DataFrame:
     """Streams and percent of all streams per platform; 0 for all when the total is not positive.
 
-    The grand total is a one-row aggregate joined back (a broadcast of one row).
+    The grand total is a global aggregate, exactly one row, joined back to
+    every platform on a constant key, so broadcasting it is bounded.
     """
     per = daily.groupBy("platform").agg(F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("streams"))
-    total = per.agg(F.sum("streams").alias("_total"))
+    total = per.agg(F.sum("streams").alias("_total")).withColumn("_one", F.lit(1))
     share = F.when(F.col("_total") > 0, F.col("streams") * 100.0 / F.col("_total")).otherwise(F.lit(0.0))
     return (
-        per.crossJoin(F.broadcast(total))
+        per.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
         .select("platform", "streams", share.alias("share_pct"))
         .orderBy(desc("streams"), asc("platform"))
     )

@@ -24,7 +24,8 @@ from encore.plans import reports as rp
 from encore.session import scratch_folder
 from encore.sources.schemas import ENTITIES, TABLES
 from encore.sources.staging import append_with_defaults, bulk_load_staging, new_artist_announcements
-from encore.sources.tables import read_table, table_path
+from encore.sources.generate import generate_catalog
+from encore.sources.tables import read_table, table_path, write_table
 from encore.streaming import incremental as inc
 from encore.streaming.changes import apply_feed, table_changes
 from encore.streaming.store import KeyedStore
@@ -48,6 +49,18 @@ def bulk_load_staging_job(spark: SparkSession, root: str) -> DataFrame:
     return bulk_load_staging(spark, root, ws.path("warehouse"))
 
 
+def generate_sample_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a dirty sample catalog as large as the RAW catalog under ``root``, write its four
+    tables to a fresh folder and report their row counts as read back from storage."""
+    sizes = {entity: read_table(spark, root, raw).count() for entity, (_, raw, _, _) in ENTITIES.items()}
+    generated = generate_catalog(spark, {"artists": max(sizes["artists"], 1), "albums": max(sizes["albums"], 1),
+                                         "songs": max(sizes["songs"], 1), "metrics": sizes["streaming_metrics"]})
+    out = Workspace(spark, "generated").path("catalog")
+    for name, df in generated.items():
+        write_table(df, out, name)
+    return qa.row_count_audit({name: read_table(spark, out, name) for name in generated})
+
+
 def row_count_audit_job(spark: SparkSession, root: str) -> DataFrame:
     counted = {}
     for entity, (_, raw, stg, _) in ENTITIES.items():
