@@ -206,6 +206,23 @@ def artist_performance(
     )
 
 
+def song_context(songs: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
+    """Every song with its album's title, release date and type and its own artist's name and country.
+
+    Songs whose album or artist is missing stay, with NULLs. Copies of an
+    album or artist repeat the song, as a left join does; both joins are
+    skew-safe, so a hot album or artist is split across tasks.
+    """
+    s = songs.select("song_id", "song_title", "album_id", "artist_id", "language_original", "is_explicit")
+    al = albums.select("album_id", "album_title", F.col("release_date").alias("album_release_date"), "album_type")
+    ar = artists.select("artist_id", "artist_name", F.col("country_code").alias("artist_country"))
+    joined = left_join_skew_safe(left_join_skew_safe(s, al, "album_id"), ar, "artist_id")
+    return joined.select(
+        "song_id", "song_title", "album_id", "album_title", "album_release_date", "album_type",
+        "artist_id", "artist_name", "artist_country", "language_original", "is_explicit",
+    )
+
+
 def catalog_health(artists: DataFrame, albums: DataFrame, songs: DataFrame) -> DataFrame:
     """One summary row over songs joined to their album and their own artist (copies multiply rows).
 

@@ -108,6 +108,11 @@ def artist_performance_true_totals_job(spark: SparkSession, root: str) -> DataFr
     return Staged(spark, root).performance(fanout=False)
 
 
+def song_context_job(spark: SparkSession, root: str) -> DataFrame:
+    st = Staged(spark, root)
+    return cat.song_context(st.songs, st.albums, st.artists)
+
+
 def catalog_health_job(spark: SparkSession, root: str) -> DataFrame:
     st = Staged(spark, root)
     return cat.catalog_health(st.artists, st.albums, st.songs)

@@ -165,6 +165,13 @@ FROM stg_songs s
 LEFT JOIN stg_albums al ON al.album_id = s.album_id
 LEFT JOIN stg_artists a ON a.artist_id = s.artist_id"""
 
+SONG_CONTEXT_SQL = _with(STG_CTES) + """
+SELECT s.song_id, s.song_title, s.album_id, al.album_title, al.release_date AS album_release_date, al.album_type,
+       s.artist_id, a.artist_name, a.country_code AS artist_country, s.language_original, s.is_explicit
+FROM stg_songs s
+LEFT JOIN stg_albums al ON al.album_id = s.album_id
+LEFT JOIN stg_artists a ON a.artist_id = s.artist_id"""
+
 STREAMING_TRENDS_SQL = _with(STG_CTES) + """
 SELECT metric_date, platform, region_code, count(DISTINCT song_id) AS songs_streamed,
        CAST(sum(stream_count) AS BIGINT) AS total_streams, avg(skip_rate) AS avg_skip_rate, avg(save_rate) AS avg_save_rate,
@@ -614,6 +621,7 @@ ORACLE_SQL: dict[str, str] = {
     "artist_performance": ARTIST_PERFORMANCE_SQL,
     "artist_performance_true_totals": ARTIST_PERFORMANCE_TRUE_TOTALS_SQL,
     "catalog_health": CATALOG_HEALTH_SQL,
+    "song_context": SONG_CONTEXT_SQL,
     "streaming_trends": STREAMING_TRENDS_SQL,
     "contract_alerts": CONTRACT_ALERTS_SQL,
     "top_artists": TOP_ARTISTS_SQL,
