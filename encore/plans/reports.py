@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.scores import AS_OF, date_lit, mean_of, round_half_up
@@ -201,18 +201,14 @@ def platform_daily_streams(trends: DataFrame) -> DataFrame:
 def platform_market_share(daily: DataFrame) -> DataFrame:
     """Streams and percent of all streams per platform; 0 for all when the total is not positive.
 
-    The grand total is a global aggregate, exactly one row, joined back to
-    every platform on a constant key, so broadcasting it is bounded.
+    The grand total is a sum over the per-platform aggregate, which has one
+    row per cleaned platform name (a handful), so that small table — never
+    the plays — is the only input of the total.
     """
     per = daily.groupBy("platform").agg(F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("streams"))
-    total = per.agg(F.sum("streams").alias("_total")).withColumn("_one", F.lit(1))
+    with_total = per.withColumn("_total", F.sum("streams").over(Window.partitionBy()))
     share = F.when(F.col("_total") > 0, F.col("streams") * 100.0 / F.col("_total")).otherwise(F.lit(0.0))
-    return (
-        per.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select("platform", "streams", share.alias("share_pct"))
-        .orderBy(desc("streams"), asc("platform"))
-    )
+    return with_total.select("platform", "streams", share.alias("share_pct")).orderBy(desc("streams"), asc("platform"))
 
 
 def _column_name(platform: str) -> str:
