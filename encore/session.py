@@ -8,11 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and
-# skew splitting, UTC session time, and ANSI arithmetic.
+# skew splitting, UTC session time, and ANSI arithmetic. Shuffles start wide
+# (initialPartitionNum) and adaptive execution coalesces them to ~128 MB each,
+# so the same settings suit a small table and a 100 TB play table; a shuffle
+# partition five times the median and over 256 MB is split by the skew rule.
 JOB_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4096",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
