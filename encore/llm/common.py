@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,6 +21,12 @@ def read_documents(spark: SparkSession, root: str, table: str = "documents") ->
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def import_on_workers(spark: SparkSession) -> None:
+    """Lets Python workers that have no import path of their own import this package from where the driver did."""
+    package = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", package)
+
+
 def map_columns(rows: DataFrame, make: Callable[[], Callable[..., list[list]]], schema: str) -> DataFrame:
     """Rows made from ``rows`` by a function of column lists, called in the tasks.
 
@@ -28,6 +35,7 @@ def map_columns(rows: DataFrame, make: Callable[[], Callable[..., list[list]]],
     column of ``schema``, of any common length.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
+    import_on_workers(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import ascii_words, saved
+from encore.llm.common import ascii_words, import_on_workers, saved
 
 BLOCK_ROWS = 20_000
 MAX_SOURCES = 100_000
@@ -103,6 +103,7 @@ def mix_sources(
     targets = capped_targets([r.source_size for r in sources], [weights[i % len(weights)] for i in range(len(sources))], max_repeat)
     plan = [(i, r.source, r.source_size, r.n, t) for i, (r, t) in enumerate(zip(sources, targets))]
     spark = documents.sparkSession
+    import_on_workers(spark)
     kind = rows.schema["source"].dataType.simpleString()
     table = spark.createDataFrame(plan, f"place long, name {kind}, source_size long, n long, target double")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import ROWS_AT_ONCE, map_columns
+from encore.llm.common import ROWS_AT_ONCE, import_on_workers, map_columns
 
 _WHITE = " \t\n\x0b\x0c\r"
 
@@ -110,6 +110,8 @@ def passing_documents(documents: DataFrame, text_col: str = "text", rules: Seque
     """The rows of ``documents`` that no rule rejects, all columns as they were; see ``quality_cascade``. Nothing is shuffled."""
     ordered, place = _ordered(documents, text_col, rules, sample_rows), documents.columns.index(text_col)
 
+    import_on_workers(documents.sparkSession)
+
     def passes(text: str | None) -> bool:
         measures = TextMeasures(text)
         return not any(rule.rejects(measures) for rule in ordered)
