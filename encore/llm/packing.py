@@ -160,7 +160,7 @@ def pack_sequences(
     def place(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["length", "doc_id", "piece", "ids_crc32"], ignore_index=True)
         bins = Packer(block["length"].tolist(), length).pack()
-        block["sequence_id"] = (block["sequence_id"] << 32) + bins
+        block["sequence_id"] = block["sequence_id"] * 2**32 + bins
         block["offset"] = block.groupby("sequence_id")["length"].cumsum() - block["length"]
         return block
 
