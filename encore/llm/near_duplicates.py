@@ -72,23 +72,57 @@ def _confirmer(width: int, percent: int):
     return make
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one block from different groups whose sketches are alike enough to be worth an exact look."""
-    for (_, low, high), rows in runs(batches, 3):
-        side = np.array([r[3] for r in rows])
-        nodes = np.array([r[4] for r in rows], np.int64)
-        groups = np.array([r[5] for r in rows], np.int64)
+_BLOCK = "bucket long, low long, high long, block long, node long, component long"
+
+
+def _sides(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes and components of a pair of blocks; which rows are in the first and in the second one (the same, if it is one)."""
+    low, high = rows[0][1], rows[0][2]
+    side, nodes, groups = (np.array([r[i] for r in rows], np.int64) for i in (3, 4, 5))
+    return nodes, groups, np.flatnonzero(side == low), side == high, np.arange(len(rows))
+
+
+def _likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of a pair of blocks that may be linked with a member of another component there, as their sketches tell."""
+    for _, rows in runs(batches, 3):
+        _, groups, first, second, _ = _sides(rows)
         sketches = np.frombuffer(b"".join(r[6] for r in rows), np.uint8).reshape(len(rows), -1)
-        left, right = [], []
-        for i in range(len(rows)):
-            if side[i] != low:
-                continue
-            others = np.flatnonzero((groups != groups[i]) & (side == high) & ((nodes > nodes[i]) | (low != high)))
+        likely = np.zeros(len(rows), bool)
+        for i in first:
+            others = np.flatnonzero(second & (groups != groups[i]))
             others = others[(sketches[others] == sketches[i]).sum(axis=1) >= LIKELY_COORDINATES]
-            left += [np.minimum(nodes[i], nodes[others])]
-            right += [np.maximum(nodes[i], nodes[others])]
-        if left:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right)], names=["a", "b"])
+            likely[others] = True
+            likely[i] |= len(others) > 0
+        kept = [r[:6] for r, k in zip(rows, likely) if k]
+        if kept:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept)], names=["bucket", "low", "high", "block", "node", "component"])
+
+
+def _block_links(width: int, percent: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between components within a pair of blocks, confirmed on whole sets; one for components that links already join."""
+        for _, rows in runs(batches, 3):
+            nodes, groups, first, second, order = _sides(rows)
+            sets = [shingle_set(r[6], width) for r in rows]
+            sizes = np.array([len(x) for x in sets])
+            starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+            codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            has = np.zeros(codes.max() + 1, bool)
+            found = []
+            for i in first:
+                own = codes[starts[i] : starts[i] + sizes[i]]
+                has[own] = True
+                shared = np.add.reduceat(has[codes], starts, dtype=np.int64)
+                has[own] = False
+                alike = second & (groups != groups[i]) & (100 * shared >= percent * (sizes + sizes[i] - shared))
+                for j in order[alike]:
+                    if groups[j] != groups[i]:
+                        found.append((nodes[i], nodes[j]))
+                        groups[groups == groups[j]] = groups[i]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    return work
 
 
 def near_duplicate_groups(
@@ -157,10 +191,11 @@ def near_duplicate_groups(
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "sketch")
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
     )
-    rest = confirmed(spread.mapInArrow(_likely_pairs, "a long, b long").distinct())
+    block = ["bucket", "low", "high"]
+    likely = spread.repartition(*block).sortWithinPartitions(*block).mapInArrow(_likely_members, _BLOCK)
+    whole = likely.join(texts, "node").select(*block, "block", "node", "component", "text")
+    rest = saved(whole.repartition(*block).sortWithinPartitions(*block).mapInArrow(_block_links(width, percent), "a long, b long"))
     groups = connected_components(links.union(rest))
 
     component = F.coalesce("component", "node", "doc_id")
