@@ -17,8 +17,11 @@ from encore.llm.common import read_documents
 from encore.llm.mixing import mix_sources
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.packing import pack_sequences
+from encore.llm.permutation_index import nearest_neighbours
+from encore.llm.personal_data import KINDS, find_personal_data
 from encore.llm.quality import quality_cascade
 from encore.llm.shards import assign_shards
+from encore.llm.toxicity import score_toxicity, train_toxicity
 
 N_SHARDS = 40
 
@@ -66,3 +69,25 @@ def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """The visible lines of each page, without those that its host repeats across the site."""
     pages = read_documents(spark, root, "pages").select("page_id", host_of(F.col("url")).alias("host"), visible_lines(F.col("html")).alias("text"))
     return drop_boilerplate_lines(pages, "host", "text", dropped="n_dropped")
+
+
+def neighbour_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return nearest_neighbours(read_documents(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much personal data each document holds and where, and a digest of what the patterns alone find."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return find_personal_data(read_documents(spark, root)).select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of a fifth of all ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = read_documents(spark, root)
+    scored = score_toxicity(documents, train_toxicity(documents, read_documents(spark, root, "labels"), ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
