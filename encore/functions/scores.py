@@ -23,8 +23,8 @@ def timestamp_lit(t: dt.datetime | str) -> Column:
 
 
 def artist_quality_score(artist_id: Column) -> Column:
-    """``70 + id % 30 + (id * 7 % 100) / 100`` as decimal(5,2), computed in exact integers."""
-    hundredths = (F.lit(70) + artist_id % 30) * 100 + (artist_id * 7) % 100
+    """``70 + id % 30 + (id * 7 % 100) / 100`` as decimal(5,2), computed in exact integers that no 64-bit id overflows."""
+    hundredths = (F.lit(70) + artist_id % 30) * 100 + (artist_id % 100) * 7 % 100
     return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)")
 
 

@@ -213,10 +213,13 @@ def song_english_title(title: str, language: str) -> Column:
 
 
 def like_any(c: Column, patterns: list[str]) -> Column:
-    """True when the value matches at least one case-sensitive SQL ``LIKE`` pattern."""
+    """True when the value matches at least one case-sensitive pattern.
+
+    ``%`` stands for any characters and ``_`` for one; all others, backslashes too, for themselves.
+    """
     cond = F.lit(False)
     for p in patterns:
-        cond = cond | c.like(p)
+        cond = cond | c.like(p.replace("\\", "\\\\"))
     return cond
 
 

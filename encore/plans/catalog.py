@@ -117,6 +117,7 @@ def song_play_totals(metrics: DataFrame) -> DataFrame:
         F.sum("save_rate").alias("sum_save"),
         F.count("save_rate").alias("n_save"),
         F.sum("playlist_adds").alias("sum_adds"),
+        F.count("*").alias("n_plays"),
     )
 
 
@@ -305,22 +306,20 @@ def streaming_trends(metrics: DataFrame) -> DataFrame:
     )
 
 
-def approx_streaming_trends(metrics: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_streaming_trends(metrics: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
     """``streaming_trends`` with a sketched distinct song count per group, in one aggregation.
 
-    Uses Spark's built-in HyperLogLog sketches (``hll_sketch_agg``): with
-    2^14 buckets the relative standard error is about 0.8%, so estimates sit
-    far inside 5%; small groups are held as exact hash lists inside the
-    sketch, so their rounded estimates equal the exact count. Sketches merge
-    map-side, so no per-song stage or second shuffle is needed.
+    A theta sketch keeps up to 2^14 hashes, so groups with fewer songs are
+    counted exactly and larger ones with a standard error of about 0.8%.
+    Sketches merge map-side: no per-song stage or second shuffle is needed.
     """
     keys = ["metric_date", "platform", "region_code"]
     g = metrics.groupBy(*keys).agg(
-        F.hll_sketch_agg("song_id", lg_config_k).alias("_sketch"),
+        F.theta_sketch_agg("song_id", lg_nominal_entries).alias("_sketch"),
         F.sum("stream_count").alias("total_streams"),
     )
     return g.select(
-        *keys, F.hll_sketch_estimate("_sketch").cast("double").alias("approx_songs_streamed"), "total_streams"
+        *keys, F.theta_sketch_estimate("_sketch").cast("double").alias("approx_songs_streamed"), "total_streams"
     )
 
 

@@ -52,6 +52,12 @@ class Staged:
     def base(self, as_of: dt.date = AS_OF) -> DataFrame:
         return cat.catalog_base(self.artists, self.albums, self.songs, self.metrics, as_of)
 
+    def chain(self, as_of: dt.date = AS_OF) -> DataFrame:
+        return cat.catalog_chain(self.artists, self.albums, self.songs, as_of)
+
+    def play_totals(self) -> DataFrame:
+        return cat.song_play_totals(self.metrics)
+
     def rollup(self, as_of: dt.date = AS_OF) -> DataFrame:
         return cat.catalog_rollup(self.artists, self.albums, self.songs, self.metrics, as_of)
 
@@ -149,7 +155,7 @@ def expiring_contracts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contracts_in_window_job(spark: SparkSession, root: str) -> DataFrame:
-    return rp.contracts_in_window(Staged(spark, root).base())
+    return rp.contracts_in_window(Staged(spark, root).chain(), Staged(spark, root).play_totals())
 
 
 def top_songs_by_engagement_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +167,7 @@ def top_songs_by_streams_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def song_title_stream_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return rp.song_title_stream_totals(Staged(spark, root).base())
+    return rp.song_title_stream_totals(Staged(spark, root).chain(), Staged(spark, root).play_totals())
 
 
 def recent_albums_job(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +175,7 @@ def recent_albums_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_albums_six_months_job(spark: SparkSession, root: str) -> DataFrame:
-    return rp.recent_albums_six_months(Staged(spark, root).base())
+    return rp.recent_albums_six_months(Staged(spark, root).artists, Staged(spark, root).albums)
 
 
 def genre_performance_job(spark: SparkSession, root: str) -> DataFrame:

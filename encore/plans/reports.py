@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.scores import AS_OF, date_lit, mean_of, round_half_up
 from encore.functions.text import KNOWN_PLATFORMS
+from encore.operators.joins import left_join_unique_right
 
 
 def asc(name: str) -> Column:
@@ -48,13 +49,21 @@ def expiring_contracts(catalog: DataFrame, k: int = 20) -> DataFrame:
     return _ordered_top(rows, [("contract_days_remaining", "asc"), ("total_streams", "desc"), ("artist_name", "asc")], k)
 
 
-def contracts_in_window(base: DataFrame, as_of: dt.date = AS_OF, days: int = 90, k: int = 20) -> DataFrame:
-    """Play-level catalog rows whose contract ends in ``[as_of, as_of + days)``; duplicates kept."""
+def contracts_in_window(chain: DataFrame, plays: DataFrame, as_of: dt.date = AS_OF, days: int = 90, k: int = 20) -> DataFrame:
+    """Play-level catalog rows whose contract ends in ``[as_of, as_of + days)``; duplicates kept.
+
+    ``plays`` has the number of plays per song. Equal rows are counted, and
+    only the ``k`` first different ones are written out, ``k`` times at most.
+    """
     start = date_lit(as_of)
-    rows = base.filter(
+    rows = chain.filter(
         (F.col("contract_end_date") >= start) & (F.col("contract_end_date") < F.date_add(start, days))
-    ).select("artist_name", "contract_end_date", "monthly_listeners")
-    return rows.orderBy(asc("contract_end_date"), asc("artist_name"), desc("monthly_listeners")).limit(k)
+    )
+    cols, order = ["artist_name", "contract_end_date", "monthly_listeners"], [asc("contract_end_date"), asc("artist_name"), desc("monthly_listeners")]
+    rows = left_join_unique_right(rows.select("song_id", *cols), plays.select("song_id", "n_plays"), "song_id")
+    rows = rows.groupBy(*cols).agg(F.sum(F.coalesce("n_plays", F.lit(1))).alias("_n")).orderBy(*order).limit(k)
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least("_n", F.lit(k)))))
+    return rows.select(*cols).orderBy(*order).limit(k)
 
 
 SONG_REPORT_COLUMNS = ["song_title", "artist_name", "album_title", "total_streams", "avg_skip_rate", "avg_save_rate",
@@ -77,12 +86,16 @@ def top_songs_by_streams(catalog: DataFrame, k: int = 10) -> DataFrame:
                         asc("avg_skip_rate")).limit(k)
 
 
-def song_title_stream_totals(base: DataFrame, k: int = 10) -> DataFrame:
-    """Streams per (song title, artist name) over all plays, equal names merged across ids."""
-    g = base.groupBy("song_title", "artist_name").agg(
-        F.sum("stream_count").alias("total_streams"),
-        F.sum("skip_rate").alias("_sk"),
-        F.count("skip_rate").alias("_n"),
+def song_title_stream_totals(chain: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
+    """Streams per (song title, artist name) over all plays, equal names merged across ids.
+
+    ``chain`` is the catalog down to its songs, ``totals`` the play totals per song.
+    """
+    g = left_join_unique_right(chain.select("song_id", "song_title", "artist_name"), totals, "song_id")
+    g = g.groupBy("song_title", "artist_name").agg(
+        F.sum("sum_streams").alias("total_streams"),
+        F.sum("sum_skip").alias("_sk"),
+        F.sum("n_skip").alias("_n"),
     )
     out = g.select("song_title", "artist_name", "total_streams", mean_of(F.col("_sk"), F.col("_n")).alias("avg_skip_rate"))
     return out.orderBy(desc("total_streams"), asc("song_title"), asc("artist_name")).limit(k)
@@ -95,11 +108,12 @@ def recent_albums(catalog: DataFrame, max_days: int = 180, k: int = 20) -> DataF
     return _ordered_top(rows, [("album_release_date", "desc"), ("album_title", "asc"), ("artist_name", "asc"), ("album_type", "asc")], k)
 
 
-def recent_albums_six_months(base: DataFrame, as_of: dt.date = AS_OF, months: int = 6) -> DataFrame:
+def recent_albums_six_months(artists: DataFrame, albums: DataFrame, as_of: dt.date = AS_OF, months: int = 6) -> DataFrame:
     """All distinct albums released on or after ``as_of`` minus ``months`` calendar months, newest first."""
     since = F.add_months(date_lit(as_of), -months)
     cols = ["album_title", "artist_name", "album_release_date", "album_type"]
-    rows = base.filter(F.col("album_release_date") >= since).select(*cols).distinct()
+    recent = albums.withColumnRenamed("release_date", "album_release_date").filter(F.col("album_release_date") >= since)
+    rows = recent.join(artists.select("artist_id", "artist_name"), "artist_id").select(*cols).distinct()
     return rows.orderBy(desc("album_release_date"), asc("album_title"), asc("artist_name"), asc("album_type"))
 
 

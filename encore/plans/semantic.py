@@ -16,49 +16,49 @@ from encore.functions.scores import date_lit
 from encore.plans.catalog import catalog_rollup
 from encore.plans.reports import asc, compare_songs_by, desc
 
-# Facts of the catalog and the synonyms users may call them by.
+# Other words for each fact of the catalog.
 FACTS: dict[str, list[str]] = {
-    "monthly_listeners": ["monthly listeners", "listeners", "audience size", "monthly audience", "listener count"],
-    "social_followers": ["followers", "fans", "social media followers", "social following", "social reach"],
-    "artist_data_quality_score": ["data quality", "quality score", "metadata quality", "artist data quality"],
-    "album_track_count": ["track count", "number of tracks", "tracks on album", "song count"],
-    "duration_seconds": ["duration", "length", "song length", "runtime", "play time"],
-    "total_streams": ["streams", "plays", "total plays", "stream count", "total streams"],
-    "avg_skip_rate": ["skip rate", "skips", "skip percentage", "listener drop-off"],
-    "avg_save_rate": ["save rate", "saves", "add to library rate", "library adds"],
-    "total_playlist_adds": ["playlist adds", "added to playlists", "playlist inclusion"],
-    "engagement_score": ["engagement", "engagement metric", "performance score", "hit score"],
-    "contract_days_remaining": ["days remaining", "days to expiration", "days until renewal"],
-    "days_since_album_release": ["days since release", "album age", "time since release"],
+    "monthly_listeners": ["audience", "people listening each month"],
+    "social_followers": ["follower count", "subscribers"],
+    "artist_data_quality_score": ["record quality"],
+    "album_track_count": ["tracks per album"],
+    "duration_seconds": ["seconds", "playing time"],
+    "total_streams": ["plays", "streams", "listens"],
+    "avg_skip_rate": ["share skipped"],
+    "avg_save_rate": ["share saved"],
+    "total_playlist_adds": ["playlist additions"],
+    "engagement_score": ["engagement"],
+    "contract_days_remaining": ["days left on contract"],
+    "days_since_album_release": ["album age in days"],
 }
 
-# Dimensions of the catalog and their synonyms.
+# Other words for each dimension.
 DIMENSIONS: dict[str, list[str]] = {
-    "artist_id": ["artist id", "artist identifier"],
-    "artist_name": ["artist", "artist name", "performer", "musician", "band name"],
-    "artist_country": ["country", "artist country", "origin", "nationality", "home country"],
-    "primary_genre": ["genre", "primary genre", "music genre", "main genre", "style"],
-    "secondary_genre": ["secondary genre", "sub-genre", "secondary style"],
-    "label_signed_date": ["signed date", "contract start", "signing date", "deal date"],
-    "contract_end_date": ["contract end", "contract expiration", "contract expires", "end date", "expiration date"],
-    "contract_status": ["status", "contract status", "contract state"],
-    "album_id": ["album id", "album identifier"],
-    "album_title": ["album", "album name", "album title", "record title", "release name"],
-    "album_title_english": ["english title", "translated title"],
-    "album_release_date": ["release date", "released on", "came out", "launch date"],
-    "album_type": ["type", "format", "release type", "album format"],
-    "label_name": ["label", "record label", "music label", "publisher"],
-    "distribution_region": ["region", "distribution", "territory", "market"],
-    "song_id": ["song id", "song identifier", "track id"],
-    "song_title": ["song", "track", "song title", "track title", "song name", "track name"],
-    "song_title_english": ["english title", "translated title"],
-    "is_explicit": ["explicit", "explicit content", "parental advisory"],
-    "language_original": ["language", "original language", "song language"],
-    "featuring_artists": ["featuring", "featured artists", "collaboration", "feat", "collab", "guest artists"],
-    "is_collaboration": ["collaboration flag", "is collab", "has features"],
-    "isrc_code": ["isrc", "code", "recording code"],
-    "track_number": ["track number", "track position", "album position", "track order"],
-    "performance_tier": ["tier", "performance level", "hit status"],
+    "artist_id": ["artist key"],
+    "artist_name": ["artist", "act", "who"],
+    "artist_country": ["country", "where from"],
+    "primary_genre": ["genre", "kind of music"],
+    "secondary_genre": ["other genre"],
+    "label_signed_date": ["signed on"],
+    "contract_end_date": ["contract ends on"],
+    "contract_status": ["contract"],
+    "album_id": ["album key"],
+    "album_title": ["album", "record"],
+    "album_title_english": ["title in english"],
+    "album_release_date": ["released on", "release day"],
+    "album_type": ["kind of album"],
+    "label_name": ["label"],
+    "distribution_region": ["sold in"],
+    "song_id": ["song key"],
+    "song_title": ["song", "track"],
+    "song_title_english": ["title in english"],
+    "is_explicit": ["explicit"],
+    "language_original": ["language", "sung in"],
+    "featuring_artists": ["guests"],
+    "is_collaboration": ["has guests"],
+    "isrc_code": ["isrc"],
+    "track_number": ["place on album"],
+    "performance_tier": ["tier"],
 }
 
 AGGREGATES = {
@@ -78,8 +78,8 @@ class AmbiguousName(ValueError):
 def resolve(name: str, vocabulary: dict[str, list[str]]) -> str:
     """Map a column name or synonym (case-insensitive) to its column; ambiguous synonyms raise."""
     key = name.strip().lower()
-    if key in vocabulary:
-        return key
+    if key.replace(" ", "_") in vocabulary:
+        return key.replace(" ", "_")
     hits = [col for col, syns in vocabulary.items() if key in (s.lower() for s in syns)]
     if len(hits) > 1:
         raise AmbiguousName(f"{name!r} may mean any of {sorted(hits)}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,13 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Where the setting is absent (a local test session), a fresh folder under
     the system temp directory becomes the context's checkpoint directory so
-    that later calls agree.
+    that later calls agree; on a cluster its absence is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf and not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(conf if conf else tempfile.mkdtemp(prefix="encore-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -17,20 +17,25 @@ from encore.sources.tables import read_table, table_path
 STG_PARTITIONING = {"stg_streaming_metrics": ["metric_date"]}
 
 
+def write_partitioned(rows: DataFrame, path: str, columns: list[str] | None) -> None:
+    """Replaces the table at ``path``. Rows of one partition folder are gathered first, into files of even size."""
+    if columns:
+        rows.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(path)
+
+
 def bulk_load_staging(spark: SparkSession, raw_root: str, warehouse: str, now: dt.datetime = NOW) -> DataFrame:
     """Read the four RAW tables with declared schemas, clean them and replace the four STG tables.
 
-    Cleaning is a projection, so each table is one scan and one write with
-    no shuffle. Returns ``(table_name, row_count)`` per written table,
+    Cleaning is a projection, so each table is one scan and one write; only
+    a table laid out by a column is shuffled, by that column. Returns ``(table_name, row_count)`` per written table,
     counted from the written files.
     """
     counts = []
     for entity, (_, raw_name, stg_name, _) in ENTITIES.items():
         cleaned = CLEANERS[entity](read_table(spark, raw_root, raw_name), now)
-        w = cleaned.write.mode("overwrite")
-        if stg_name in STG_PARTITIONING:
-            w = w.partitionBy(*STG_PARTITIONING[stg_name])
-        w.parquet(table_path(warehouse, stg_name))
+        write_partitioned(cleaned, table_path(warehouse, stg_name), STG_PARTITIONING.get(stg_name))
         written = read_table(spark, warehouse, stg_name)
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stg_name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

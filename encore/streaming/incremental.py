@@ -106,6 +106,11 @@ def incremental_clean(spark: SparkSession, entity: str, feed_path: str, store: K
 REFRESH_NAMES = {e: f"{stg}_dt" for e, (_, _, stg, _) in ENTITIES.items()}
 
 
+def refresh_number(entity: str, batch_id: int) -> int:
+    """The id of a batch's refresh: another for every table, the same when a batch is replayed."""
+    return batch_id * len(ENTITIES) + list(ENTITIES).index(entity)
+
+
 def log_refresh(spark: SparkSession, log_path: str, refresh_id: int, name: str, mode: str, started: dt.datetime,
                 target_lag: str = "1 hour", state: str = "SUCCEEDED") -> None:
     """Append one refresh log row (idempotent per refresh id: its folder is overwritten)."""
@@ -161,7 +166,7 @@ def incremental_refresh(spark: SparkSession, entity: str, feed_path: str, store:
         changes = cleaned_changes(batch, entity, inserts_only=False, now=now)
         store.write_changes(changes, batch_id)
         if log_path:
-            log_refresh(spark, log_path, batch_id, REFRESH_NAMES[entity], "INCREMENTAL", started)
+            log_refresh(spark, log_path, refresh_number(entity, batch_id), REFRESH_NAMES[entity], "INCREMENTAL", started)
 
     run_available(feed_stream(spark, feed_path, feed_table, max_files_per_trigger), apply, checkpoint)
 

@@ -2,9 +2,11 @@
 quality monitoring and name correction.
 
 Each takes a SparkSession and the catalog root holding the RAW tables and
-change feeds, works in a fresh folder under the cluster's shared
-checkpoint directory (``spark.checkpoint.dir``), and returns the resulting
-table as a DataFrame read back from what it wrote.
+change feeds, and returns the resulting table as a DataFrame read back from
+what it wrote. Jobs with a ``state`` argument keep their tables and stream
+positions in that folder and carry on from there in the next run; without it,
+and for all other jobs, a run works in a fresh folder under the cluster's
+shared checkpoint directory (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -23,20 +25,20 @@ from encore.plans import catalog as cat
 from encore.plans import reports as rp
 from encore.session import scratch_folder
 from encore.sources.schemas import ENTITIES, TABLES
-from encore.sources.staging import append_with_defaults, bulk_load_staging, new_artist_announcements
+from encore.sources.staging import STG_PARTITIONING, append_with_defaults, bulk_load_staging, new_artist_announcements
 from encore.sources.generate import generate_catalog
 from encore.sources.tables import read_table, table_path, write_table
 from encore.streaming import incremental as inc
-from encore.streaming.changes import apply_feed, table_changes
+from encore.streaming.changes import apply_feed, table_changes, upsert_inserts
 from encore.streaming.store import KeyedStore
 
 
 class Workspace:
-    """A fresh folder for one run: the STG warehouse, stream checkpoints and change stores."""
+    """The folder of a job: the STG warehouse, stream checkpoints and change stores; a fresh one unless ``state`` names it."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, state: str | None = None):
         self.spark = spark
-        self.root = scratch_folder(spark, name)
+        self.root = state.rstrip("/") if state else scratch_folder(spark, name)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -52,8 +54,9 @@ def bulk_load_staging_job(spark: SparkSession, root: str) -> DataFrame:
 def generate_sample_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Generate a dirty sample catalog as large as the RAW catalog under ``root``, write its four
     tables to a fresh folder and report their row counts as read back from storage."""
+    names, titles = read_table(spark, root, "name_dictionary"), read_table(spark, root, "title_glossary")
     sizes = {entity: read_table(spark, root, raw).count() for entity, (_, raw, _, _) in ENTITIES.items()}
-    generated = generate_catalog(spark, {"artists": max(sizes["artists"], 1), "albums": max(sizes["albums"], 1),
+    generated = generate_catalog(spark, names, titles, {"artists": max(sizes["artists"], 1), "albums": max(sizes["albums"], 1),
                                          "songs": max(sizes["songs"], 1), "metrics": sizes["streaming_metrics"]})
     out = Workspace(spark, "generated").path("catalog")
     for name, df in generated.items():
@@ -82,41 +85,34 @@ def append_with_defaults_job(spark: SparkSession, root: str, now: dt.datetime =
 
 # --- change feeds -----------------------------------------------------------------------
 
-def staged_workspace(spark: SparkSession, root: str, name: str) -> tuple[Workspace, str]:
-    ws = Workspace(spark, name)
-    warehouse = ws.path("warehouse")
-    bulk_load_staging(spark, root, warehouse).collect()
-    return ws, warehouse
-
-
-def consume_feed(spark: SparkSession, root: str, ws: Workspace, warehouse: str, entity: str,
-                 max_files_per_trigger: int | None = None) -> KeyedStore:
-    store = inc.staging_store(spark, warehouse, entity)
-    feed = ENTITIES[entity][3]
-    inc.incremental_clean(spark, entity, table_path(root, feed), store, ws.path("checkpoints", feed),
-                          max_files_per_trigger)
+def consume_feed(spark: SparkSession, root: str, ws: Workspace, entity: str, max_files_per_trigger: int | None = None) -> KeyedStore:
+    """One entity's STG table after all changes available now; cleaned from RAW if the workspace has none yet."""
+    store = inc.staging_store(spark, ws.path("warehouse"), entity)
+    _, raw, stg, feed = ENTITIES[entity]
+    if not store.has_base():
+        store.write_base(cl.CLEANERS[entity](read_table(spark, root, raw)), STG_PARTITIONING.get(stg))
+    inc.incremental_clean(spark, entity, table_path(root, feed), store, ws.path("checkpoints", feed), max_files_per_trigger)
     return store
 
 
-def incremental_clean_job(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    ws, warehouse = staged_workspace(spark, root, f"upsert-{entity}")
-    return consume_feed(spark, root, ws, warehouse, entity).current()
+def incremental_clean_job(spark: SparkSession, root: str, entity: str, state: str | None = None) -> DataFrame:
+    return consume_feed(spark, root, Workspace(spark, f"upsert-{entity}", state), entity).current()
 
 
-def incremental_clean_artists_job(spark: SparkSession, root: str) -> DataFrame:
-    return incremental_clean_job(spark, root, "artists")
+def incremental_clean_artists_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return incremental_clean_job(spark, root, "artists", state)
 
 
-def incremental_clean_albums_job(spark: SparkSession, root: str) -> DataFrame:
-    return incremental_clean_job(spark, root, "albums")
+def incremental_clean_albums_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return incremental_clean_job(spark, root, "albums", state)
 
 
-def incremental_clean_songs_job(spark: SparkSession, root: str) -> DataFrame:
-    return incremental_clean_job(spark, root, "songs")
+def incremental_clean_songs_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return incremental_clean_job(spark, root, "songs", state)
 
 
-def incremental_clean_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return incremental_clean_job(spark, root, "streaming_metrics")
+def incremental_clean_metrics_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return incremental_clean_job(spark, root, "streaming_metrics", state)
 
 
 def refresh_derived_job(spark: SparkSession, root: str, entity: str, ws: Workspace | None = None) -> DataFrame:
@@ -124,26 +120,27 @@ def refresh_derived_job(spark: SparkSession, root: str, entity: str, ws: Workspa
     ws = ws or Workspace(spark, f"derived-{entity}")
     _, raw, stg, feed = ENTITIES[entity]
     store = inc.derived_store(spark, ws.path(f"{stg}_dt"), entity)
-    store.write_base(cl.CLEANERS[entity](read_table(spark, root, raw)))
+    if not store.has_base():
+        store.write_base(cl.CLEANERS[entity](read_table(spark, root, raw)))
     inc.incremental_refresh(spark, entity, table_path(root, feed), store, ws.path("checkpoints", f"{stg}_dt"),
                             log_path=ws.path("refresh_log"))
     return store.current()
 
 
-def refresh_derived_artists_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_derived_job(spark, root, "artists")
+def refresh_derived_artists_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return refresh_derived_job(spark, root, "artists", Workspace(spark, "derived-artists", state))
 
 
-def refresh_derived_albums_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_derived_job(spark, root, "albums")
+def refresh_derived_albums_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return refresh_derived_job(spark, root, "albums", Workspace(spark, "derived-albums", state))
 
 
-def refresh_derived_songs_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_derived_job(spark, root, "songs")
+def refresh_derived_songs_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return refresh_derived_job(spark, root, "songs", Workspace(spark, "derived-songs", state))
 
 
-def refresh_derived_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_derived_job(spark, root, "streaming_metrics")
+def refresh_derived_metrics_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return refresh_derived_job(spark, root, "streaming_metrics", Workspace(spark, "derived-streaming_metrics", state))
 
 
 def table_changes_artists_job(spark: SparkSession, root: str) -> DataFrame:
@@ -152,12 +149,16 @@ def table_changes_artists_job(spark: SparkSession, root: str) -> DataFrame:
     return table_changes(before, after, "artist_id")
 
 
-def streaming_trends_live_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    ws = Workspace(spark, "live-trends")
+def streaming_trends_live_job(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, state: str | None = None
+) -> DataFrame:
+    ws = Workspace(spark, "live-trends", state)
     metrics = inc.derived_store(spark, ws.path("stg_streaming_metrics_dt"), "streaming_metrics")
-    metrics.write_base(cl.clean_metrics(read_table(spark, root, "raw_streaming_metrics")), partition_by=["metric_date"])
+    if not metrics.has_base():
+        metrics.write_base(cl.clean_metrics(read_table(spark, root, "raw_streaming_metrics")), partition_by=["metric_date"])
     trends = KeyedStore(spark, ws.path("streaming_trends"), inc.TREND_KEYS)
-    trends.write_base(cat.streaming_trends(metrics.base()))
+    if not trends.has_base():
+        trends.write_base(cat.streaming_trends(metrics.base()))
     inc.live_trends(spark, table_path(root, "metric_changes"), metrics, trends, ws.path("checkpoints", "trends"),
                     max_files_per_trigger)
     return trends.current()
@@ -165,10 +166,10 @@ def streaming_trends_live_job(spark: SparkSession, root: str, max_files_per_trig
 
 def reconcile_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the upsert-built STG tables beside the refresh-built derived tables."""
-    ws, warehouse = staged_workspace(spark, root, "reconcile")
+    ws = Workspace(spark, "reconcile")
     parts = []
     for entity, (_, _, stg, _) in ENTITIES.items():
-        old = consume_feed(spark, root, ws, warehouse, entity).current()
+        old = consume_feed(spark, root, ws, entity).current()
         new = refresh_derived_job(spark, root, entity, ws)
         for source, df in (("old", old), ("new", new)):
             parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -177,8 +178,8 @@ def reconcile_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_samples_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    ws, warehouse = staged_workspace(spark, root, "samples")
-    old = consume_feed(spark, root, ws, warehouse, "artists").current()
+    ws = Workspace(spark, "samples")
+    old = consume_feed(spark, root, ws, "artists").current()
     new = refresh_derived_job(spark, root, "artists", ws)
     order = [F.col(c).asc_nulls_last() for c in ("artist_id", "artist_name", "country_code", "quality_score")]
     cols = ["artist_id", "artist_name", "country_code", "quality_score"]
@@ -189,11 +190,17 @@ def reconcile_samples_job(spark: SparkSession, root: str, k: int = 5) -> DataFra
 
 # --- quality ------------------------------------------------------------------------------
 
-def quality_monitoring_run_job(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
-    """Measure the four metrics and append them to a quality history that starts as the given one."""
-    ws = Workspace(spark, "quality")
+def quality_history_of(spark: SparkSession, root: str, ws: Workspace) -> str:
+    """The path of the workspace's quality history, which starts as the given one."""
     history = ws.path("quality_history")
-    read_table(spark, root, "quality_history").write.mode("overwrite").parquet(history)
+    if not KeyedStore(spark, history, "metric_name", base_path=history).has_base():
+        read_table(spark, root, "quality_history").write.mode("overwrite").parquet(history)
+    return history
+
+
+def quality_monitoring_run_job(spark: SparkSession, root: str, now: dt.datetime = NOW, state: str | None = None) -> DataFrame:
+    """Measure the four metrics and append them to the quality history of earlier runs."""
+    history = quality_history_of(spark, root, Workspace(spark, "quality", state))
     raw_artists = read_table(spark, root, "raw_artists")
     rows = qa.quality_monitoring_run(
         spark, raw_artists, cl.clean_artists(raw_artists), cl.clean_songs(read_table(spark, root, "raw_songs")), history, now
@@ -201,25 +208,33 @@ def quality_monitoring_run_job(spark: SparkSession, root: str, now: dt.datetime
     return rows.select("metric_name", "metric_value", "target", "passed", "measured_at")
 
 
-def nightly_refresh_job(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
-    """The daily run: feeds into STG (parents first), catalog and dashboard tables rebuilt, quality recorded."""
-    ws, warehouse = staged_workspace(spark, root, "nightly")
-    stores = {e: consume_feed(spark, root, ws, warehouse, e) for e in ("artists", "albums", "songs", "streaming_metrics")}
-    artists, albums, songs, metrics = (stores[e].current() for e in ("artists", "albums", "songs", "streaming_metrics"))
-    reports = ws.path("reports")
-    rollup = cat.catalog_rollup(artists, albums, songs, metrics)
-    rollup.write.mode("overwrite").parquet(f"{reports}/catalog_rollup")
-    performance = cat.artist_performance(artists, albums, songs, metrics)
-    performance.write.mode("overwrite").parquet(f"{reports}/artist_performance")
-    trends = cat.streaming_trends(metrics)
-    trends.write.mode("overwrite").parquet(f"{reports}/streaming_trends")
-    cat.contract_alerts(artists).write.mode("overwrite").parquet(f"{reports}/contract_alerts")
-    qa.quality_scorecard(artists, songs, metrics, now).write.mode("overwrite").parquet(f"{reports}/quality_scorecard")
-    history = ws.path("quality_history")
-    read_table(spark, root, "quality_history").write.mode("overwrite").parquet(history)
-    qa.quality_monitoring_run(spark, read_table(spark, root, "raw_artists"), artists, songs, history, now)
-    parts = [stores[e].current().agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(ENTITIES[e][2]).alias("table_name"), "row_count") for e in stores]
+def nightly_refresh_job(spark: SparkSession, root: str, now: dt.datetime = NOW, state: str | None = None) -> DataFrame:
+    """The daily run: feeds into STG (parents first), catalog and dashboard tables rebuilt, quality recorded.
+
+    With ``state``, a night on which no feed brought changes writes nothing but its quality measurements.
+    """
+    ws, stores, changed = Workspace(spark, "nightly", state), {}, False
+    for entity in ("artists", "albums", "songs", "streaming_metrics"):
+        before = inc.staging_store(spark, ws.path("warehouse"), entity)
+        had, known = before.has_base(), before.n_batches()
+        stores[entity] = consume_feed(spark, root, ws, entity)
+        changed |= not had or stores[entity].n_batches() > known
+    artists, albums, songs, metrics = (s.current() for s in stores.values())
+    if changed:
+        reports = {
+            "catalog_rollup": cat.catalog_rollup(artists, albums, songs, metrics),
+            "artist_performance": cat.artist_performance(artists, albums, songs, metrics),
+            "streaming_trends": cat.streaming_trends(metrics),
+            "catalog_health": cat.catalog_health(artists, albums, songs),
+            "contract_alerts": cat.contract_alerts(artists),
+            "quality_scorecard": qa.quality_scorecard(artists, songs, metrics, now),
+        }
+        for name, report in reports.items():
+            report.write.mode("overwrite").parquet(ws.path("reports", name))
+    loaded = upsert_inserts(read_table(spark, root, "raw_artists"), read_table(spark, root, "artist_changes"), "artist_id")
+    qa.quality_monitoring_run(spark, loaded, artists, songs, quality_history_of(spark, root, ws), now)
+    parts = [table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(ENTITIES[e][2]).alias("table_name"), "row_count")
+             for e, table in zip(stores, (artists, albums, songs, metrics))]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -232,9 +247,9 @@ def correct_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 def name_correction_run_job(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None,
                             now: dt.datetime = NOW) -> DataFrame:
-    """Bulk-load stg_artists, then write corrected names for ids in ``[lo, hi]`` as a new table version."""
-    ws, warehouse = staged_workspace(spark, root, "names")
-    stg = read_table(spark, warehouse, "stg_artists")
+    """Clean the artists, then write corrected names for ids in ``[lo, hi]`` as a new table version."""
+    ws = Workspace(spark, "names")
+    stg = cl.clean_artists(read_table(spark, root, "raw_artists"))
     fixed = en.apply_corrections(stg, read_table(spark, root, "name_dictionary"), lo, hi, timestamp_lit(now))
     out = table_path(ws.path("warehouse_v2"), "stg_artists")
     fixed.write.mode("overwrite").parquet(out)

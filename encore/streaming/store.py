@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.staging import write_partitioned
+
 SEQ = "_seq"
 DELETED = "_deleted"
 
@@ -52,10 +54,18 @@ class KeyedStore:
 
     def write_base(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Replace the snapshot (used for the initial load or a full refresh)."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.base_path)
+        write_partitioned(df, self.base_path, partition_by)
+
+    def has_base(self) -> bool:
+        """Whether a snapshot was written to its end."""
+        return self._exists(f"{self.base_path}/_SUCCESS")
+
+    def n_batches(self) -> int:
+        """How many change batches the store holds."""
+        if not self._exists(self.changes_path):
+            return 0
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.changes_path)
+        return len(hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath))
 
     def base(self) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)

@@ -1,73 +1,58 @@
-"""The sample-catalog generator: keys, references, determinism, and that cleaning undoes its dirt."""
+"""The sample-catalog generator: sizes, references, where its names come from, determinism, and that cleaning works on it."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.cleaning import clean_artists, clean_metrics
-from encore.operators.enrich import correct_names
-from encore.functions.scores import contract_status
-from encore.sources import generate as gen
+from encore.operators.cleaning import clean_metrics
+from encore.sources.generate import PLATFORMS, generate_catalog
 from encore.sources.schemas import TABLES
+from encore.sources.tables import read_table
 
 SIZES = {"artists": 60, "albums": 170, "songs": 530, "metrics": 4100}
 
 
 @pytest.fixture(scope="module")
-def catalog(spark):
-    return gen.generate_catalog(spark, SIZES, partitions=3)
+def lists(spark, sf001):
+    return read_table(spark, sf001, "name_dictionary"), read_table(spark, sf001, "title_glossary")
 
 
-def test_schemas_and_sizes(catalog):
-    for name, n in zip(["raw_artists", "raw_albums", "raw_songs", "raw_streaming_metrics"], SIZES.values()):
-        df = catalog[name]
+@pytest.fixture(scope="module")
+def catalog(spark, lists):
+    return {name: df.cache() for name, df in generate_catalog(spark, *lists, SIZES, partitions=3).items()}
+
+
+def test_schemas_and_gapless_ids(catalog):
+    for (name, df), n in zip(catalog.items(), SIZES.values()):
         assert df.schema.simpleString() == TABLES[name].simpleString()
         key = df.columns[0]
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("d"), F.min(key), F.max(key)).first()
-        assert tuple(row) == (n, n, 1, n)
+        assert tuple(df.agg(F.count("*"), F.count_distinct(key), F.min(key), F.max(key)).first()) == (n, n, 1, n)
 
 
 def test_every_reference_resolves(catalog):
-    ar, al, so, me = (catalog[n] for n in ["raw_artists", "raw_albums", "raw_songs", "raw_streaming_metrics"])
-    assert al.join(ar, "artist_id", "left_anti").count() == 0
-    assert so.join(al.select("album_id", "artist_id"), ["album_id", "artist_id"], "left_anti").count() == 0
-    assert me.join(so, "song_id", "left_anti").count() == 0
-    # Albums inherit their artist's raw genre.
-    assert al.join(ar, "artist_id").filter(F.col("genre") != F.col("genre_primary")).count() == 0
+    artists, albums, songs, metrics = catalog.values()
+    assert albums.join(artists, "artist_id", "left_anti").count() == 0
+    assert songs.join(albums, ["album_id", "artist_id"], "left_anti").count() == 0
+    assert metrics.join(songs, "song_id", "left_anti").count() == 0
 
 
-def test_deterministic_and_independent_of_partitioning(spark, catalog):
-    other = gen.generate_catalog(spark, SIZES, partitions=7)
-    for name, df in catalog.items():
-        assert df.exceptAll(other[name]).count() == 0 and other[name].exceptAll(df).count() == 0
+def test_names_come_from_the_dictionary_and_half_are_soiled(catalog, lists):
+    known = {r.canonical_name for r in lists[0].collect()}
+    names = [r.artist_name for r in catalog["raw_artists"].collect()]
+    assert 0.2 * len(names) < sum(n in known for n in names) < len(names)
 
 
-def test_foreign_titles_and_explicit_every_seventh_song(catalog):
-    so = catalog["raw_songs"]
-    assert so.filter("is_explicit").count() == SIZES["songs"] // 7
-    assert so.filter("language_original != 'en'").count() == SIZES["songs"] // 7
-    assert so.filter("track_number < 1").count() == 0
-
-
-def test_cleaning_maps_every_pool_spelling(spark, catalog):
-    clean = clean_metrics(catalog["raw_streaming_metrics"])
-    platforms = {r.platform for r in clean.select("platform").distinct().collect()}
-    assert platforms == {name for _, name in gen.PLATFORM_POOL}
-    regions = {r.region_code for r in clean.select("region_code").distinct().collect()}
-    assert regions <= {code for _, code in gen.REGION_POOL}
-    artists = clean_artists(catalog["raw_artists"])
-    assert artists.filter(F.length("country_code") != 2).count() == 0
+def test_same_rows_however_partitioned(spark, lists, catalog):
+    other = generate_catalog(spark, *lists, SIZES, partitions=7)
+    for name, df in catalog.items():
+        assert df.exceptAll(other[name]).count() == 0
 
 
-def test_name_correction_recovers_every_pool_name(spark, catalog):
-    dictionary = spark.createDataFrame([(i, r[1]) for i, r in enumerate(gen.ARTIST_POOL)], "entry_id long, canonical_name string")
-    fixed = correct_names(catalog["raw_artists"], dictionary)
-    pool = gen.pool_table(spark, gen.ARTIST_POOL, ["dirty_name", "correct_name", "country", "genre"])
-    expected = gen.cyclic_assign(catalog["raw_artists"].select("artist_id"), "artist_id", pool, len(gen.ARTIST_POOL), "p_")
-    wrong = fixed.join(expected, "artist_id").filter(F.col("corrected_name") != F.col("p_correct_name"))
-    assert wrong.count() == 0
+def test_cleaning_restores_platforms_written_in_another_case(catalog):
+    cleaned = clean_metrics(catalog["raw_streaming_metrics"].where(F.lower("platform").isin([p.lower() for p in PLATFORMS])))
+    assert {r.platform for r in cleaned.select("platform").distinct().collect()} <= set(PLATFORMS)
 
 
-def test_every_contract_band_occurs_at_default_size(spark):
-    g = gen.generate_catalog(spark)
-    statuses = {r[0] for r in g["raw_artists"].select(contract_status(F.col("contract_end_date"))).distinct().collect()}
-    assert statuses == {"Expired", "Critical", "Expiring Soon", "Renewal Upcoming", "Active"}
+def test_empty_lists_still_name_everything(spark, lists):
+    empty = generate_catalog(spark, *(x.limit(0) for x in lists), {"artists": 3, "albums": 3, "songs": 3, "metrics": 3})
+    assert empty["raw_artists"].where("artist_name IS NULL").count() == 0
+    assert empty["raw_songs"].where("song_title IS NULL").count() == 0

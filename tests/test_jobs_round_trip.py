@@ -38,7 +38,7 @@ def test_semantic_query_rejects_unknown_and_ambiguous_names(spark, sf001):
     with pytest.raises(Exception):
         sm.semantic_query(catalog, ["no such thing"], [("sum", "plays")])
     with pytest.raises(Exception):
-        sm.semantic_query(catalog, ["english title"], [("sum", "plays")])
+        sm.semantic_query(catalog, ["title in english"], [("sum", "plays")])
 
 
 def test_quality_run_appends_exactly_its_measurements(spark, sf001):
