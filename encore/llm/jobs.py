@@ -80,7 +80,7 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much personal data each document holds and where, and a digest of what the patterns alone find."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(F.array_remove(F.transform("spans", lambda s: s["kind"] == F.lit(k)), F.lit(False))).cast("long").alias(f"n_{k}") for k in KINDS]
     digest = F.sha2(listed(base), 256).alias("base_sha256")
     return find_personal_data(read_documents(spark, root)).select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
 
