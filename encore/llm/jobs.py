@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.boilerplate import drop_boilerplate_lines, host_of, visible_lines
-from encore.llm.common import read_documents
+from encore.llm.common import read_documents, saved
 from encore.llm.mixing import mix_sources
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.packing import pack_sequences
@@ -68,7 +68,7 @@ def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """The visible lines of each page, without those that its host repeats across the site."""
     pages = read_documents(spark, root, "pages").select("page_id", host_of(F.col("url")).alias("host"), visible_lines(F.col("html")).alias("text"))
-    return drop_boilerplate_lines(pages, "host", "text", dropped="n_dropped")
+    return drop_boilerplate_lines(saved(pages), "host", "text", dropped="n_dropped")
 
 
 def neighbour_vectors(spark: SparkSession, root: str) -> DataFrame:
