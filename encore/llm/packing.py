@@ -24,17 +24,20 @@ BLOCK_PIECES = 20_000
 #: How the byte-level BPE vocabularies split a text before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's special token, which its rank file leaves out; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def token_encoder(ranks: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its 32-bit token ids.
 
     ``ranks`` is a file of byte-level BPE ranks: a base64 token and its id per
-    line. Names of special tokens in a text are ordinary text.
+    line. Where a text spells out ``END_OF_TEXT``, that is one token.
     """
     with open(ranks, "rb") as lines:
         tokens = {base64.b64decode(token): int(id_) for token, id_ in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: max(tokens.values()) + 1})
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
 def tokenized_pieces(documents: DataFrame, id_col: str, text_col: str, ranks: str, length: int, end_id: int) -> DataFrame:

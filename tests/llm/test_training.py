@@ -25,7 +25,6 @@ def test_packed_pieces_hold_every_document_once(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = pack_sequences(df, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), length=64).collect()
     reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = sorted((r for r in got if r.doc_id == i), key=lambda r: r.piece)
