@@ -9,8 +9,10 @@ its result from there, so results always reflect the current RAW data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.functions.scores import AS_OF
 from encore.operators import cleaning as cl
@@ -19,6 +21,7 @@ from encore.operators import quality as qa
 from encore.plans import catalog as cat
 from encore.plans import reports as rp
 from encore.plans import semantic as sm
+from encore.sources.staging import publish_views
 from encore.sources.tables import read_table
 from encore.streaming import monitor as mon
 
@@ -340,3 +343,24 @@ def refresh_durations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def data_freshness_job(spark: SparkSession, root: str) -> DataFrame:
     return mon.data_freshness(Staged(spark, root).raw("refresh_log"))
+
+
+# --- views for SQL users -------------------------------------------------------------
+
+def publish_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the reporting views under their names in this session; list each one's columns and number of rows."""
+    names = publish_views(spark, {
+        "V_ARTIST_PERFORMANCE": artist_performance_job(spark, root),
+        "V_CATALOG_HEALTH": catalog_health_job(spark, root),
+        "V_STREAMING_TRENDS": streaming_trends_job(spark, root),
+        "V_DATA_QUALITY_SCORECARD": quality_scorecard_job(spark, root),
+        "V_CONTRACT_ALERTS": contract_alerts_job(spark, root),
+        "V_CATALOG_BASE": catalog_base_job(spark, root),
+        "V_CATALOG_AGGREGATED": catalog_rollup_job(spark, root),
+    })
+    listed = [
+        spark.table(name).agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("view_name"), F.array(*map(F.lit, spark.table(name).columns)).alias("column_names"), "row_count")
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, listed)

@@ -611,6 +611,37 @@ SELECT metric_date, platform, region_code, count(DISTINCT song_id) AS songs_stre
 FROM stg_streaming_metrics GROUP BY ALL""",
 )
 
+def _latest(table: str, key: str, others: str) -> str:
+    """A CTE that puts each id's latest load in the place of its RAW table."""
+    order = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in ("created_at," + others).split(","))
+    return f"{table} AS (SELECT * FROM main.{table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+
+
+_LATEST_SONGS = _latest("raw_songs", "song_id", "album_id, artist_id, song_title, duration_seconds, is_explicit, language_original, "
+                        "featuring_artists, isrc_code, track_number")
+
+WEEKLY_SONG_CHART_SQL = _with(_LATEST_SONGS, STG_CTES) + """,
+sums AS (SELECT CAST(date_trunc('week', metric_date) AS DATE) AS week_start, song_id, CAST(sum(stream_count) AS BIGINT) AS streams
+         FROM stg_streaming_metrics GROUP BY ALL HAVING sum(stream_count) > 0),
+chart AS (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY streams DESC, song_id) AS INT) AS rank
+          FROM sums QUALIFY rank <= 100)
+SELECT c.week_start, c.rank, c.song_id, s.song_title, c.streams,
+       (SELECT p.rank FROM chart p WHERE p.song_id = c.song_id AND p.week_start = c.week_start - 7) AS previous_rank,
+       (SELECT min(p.rank) FROM chart p WHERE p.song_id = c.song_id AND p.week_start <= c.week_start) AS peak_rank,
+       (SELECT count(*) FROM chart p WHERE p.song_id = c.song_id AND p.week_start <= c.week_start) AS weeks_on_chart
+FROM chart c LEFT JOIN stg_songs s USING (song_id)"""
+
+STAR_SCHEMA_LOAD_SQL = _with(_LATEST_SONGS, STG_CTES) + """,
+ar AS (SELECT artist_id, row_number() OVER (ORDER BY artist_id) AS k FROM (SELECT DISTINCT artist_id FROM raw_artists)),
+al AS (SELECT album_id, row_number() OVER (ORDER BY album_id) AS k FROM (SELECT DISTINCT album_id FROM raw_albums)),
+so AS (SELECT song_id, album_id, artist_id, row_number() OVER (ORDER BY song_id) AS k FROM raw_songs),
+pl AS (SELECT platform, row_number() OVER (ORDER BY platform) AS k FROM (SELECT DISTINCT platform FROM stg_streaming_metrics))
+SELECT m.metric_id, m.metric_date, coalesce(so.k, 0) AS song_key, coalesce(al.k, 0) AS album_key, coalesce(ar.k, 0) AS artist_key,
+       coalesce(pl.k, 0) AS platform_key, m.region_code, m.stream_count, m.skip_rate, m.save_rate, m.playlist_adds
+FROM stg_streaming_metrics m LEFT JOIN so USING (song_id) LEFT JOIN al ON al.album_id = so.album_id
+LEFT JOIN ar ON ar.artist_id = so.artist_id LEFT JOIN pl USING (platform)"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "clean_artists": CLEAN_ARTISTS_SQL,
     "clean_albums": CLEAN_ALBUMS_SQL,
@@ -680,4 +711,6 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_derived_songs": REFRESH_DERIVED_SQL["songs"],
     "refresh_derived_metrics": REFRESH_DERIVED_SQL["metrics"],
     "streaming_trends_live": STREAMING_TRENDS_LIVE_SQL,
+    "weekly_song_chart": WEEKLY_SONG_CHART_SQL,
+    "star_schema_load": STAR_SCHEMA_LOAD_SQL,
 }

@@ -175,6 +175,16 @@ def read_refresh_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.parquet(log_path).select(*TABLES["refresh_log"].fieldNames())
 
 
+def plays_of_groups(plays: KeyedStore, groups: DataFrame) -> DataFrame:
+    """Current plays of the given trend groups.
+
+    The dates of the groups, one per calendar day at most, become a filter
+    on the folders of a table laid out by ``metric_date``.
+    """
+    dates = [r.metric_date for r in groups.select("metric_date").distinct().collect()]
+    return plays.current().where(F.col("metric_date").isin(dates)).join(groups, TREND_KEYS, "left_semi")
+
+
 def live_trends(spark: SparkSession, feed_path: str, metrics_store: KeyedStore, trends_store: KeyedStore,
                 checkpoint: str, max_files_per_trigger: int | None = None, now: dt.datetime = NOW) -> None:
     """Keep per-day, platform and region play trends current while play changes stream in.
@@ -184,8 +194,8 @@ def live_trends(spark: SparkSession, feed_path: str, metrics_store: KeyedStore,
     and recomputes exactly those groups from the current plays; groups left
     empty get a deletion marker. Recomputing whole groups (rather than
     adding deltas) keeps distinct song counts exact, and the result does not
-    depend on batch boundaries or replays. Only the affected dates are read
-    when the plays are laid out by ``metric_date``.
+    depend on batch boundaries or replays. The groups that changed plays used
+    to belong to are looked up by id, in four columns of the play table.
     """
     key = "metric_id"
     checkpoint_root(spark)
@@ -205,8 +215,7 @@ def live_trends(spark: SparkSession, feed_path: str, metrics_store: KeyedStore,
         # that the lazy plan would otherwise still list.
         affected = affected.checkpoint(eager=True)
         metrics_store.write_changes(changes, batch_id)
-        current = metrics_store.current().join(affected, TREND_KEYS, "left_semi")
-        fresh = streaming_trends(current)
+        fresh = streaming_trends(plays_of_groups(metrics_store, affected))
         marked = affected.join(fresh, TREND_KEYS, "left").select(
             *TREND_KEYS,
             *[c for c in fresh.columns if c not in TREND_KEYS],

@@ -22,7 +22,7 @@ from encore.operators import cleaning as cl
 from encore.operators import enrich as en
 from encore.operators import quality as qa
 from encore.plans import catalog as cat
-from encore.plans import reports as rp
+from encore.plans import marts
 from encore.session import scratch_folder
 from encore.sources.schemas import ENTITIES, TABLES
 from encore.sources.staging import STG_PARTITIONING, append_with_defaults, bulk_load_staging, new_artist_announcements
@@ -254,3 +254,26 @@ def name_correction_run_job(spark: SparkSession, root: str, lo: int | None = Non
     out = table_path(ws.path("warehouse_v2"), "stg_artists")
     fixed.write.mode("overwrite").parquet(out)
     return spark.read.schema(TABLES["stg_artists"]).parquet(out)
+
+
+# --- tables for other consumers -------------------------------------------------------------------
+
+def weekly_song_chart_job(spark: SparkSession, root: str) -> DataFrame:
+    return marts.weekly_song_chart(read_table(spark, root, "raw_songs"), cl.clean_metrics(read_table(spark, root, "raw_streaming_metrics")))
+
+
+def star_schema_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write four dimension tables, then the play facts that use their keys; return the facts."""
+    out = Workspace(spark, "star").path("warehouse")
+    raw = {name: read_table(spark, root, name) for _, name, _, _ in ENTITIES.values()}
+    dimensions = marts.star_dimensions(raw["raw_artists"], raw["raw_albums"], raw["raw_songs"], raw["raw_streaming_metrics"])
+    written = {name: spark.read.parquet(write_table(table, out, name)) for name, table in dimensions.items()}
+    facts = marts.star_facts(cl.clean_metrics(raw["raw_streaming_metrics"]), written)
+    return spark.read.parquet(write_table(facts, out, "fact_plays"))
+
+
+def unified_artists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write which artist every id belongs to, then report each artist once."""
+    identities = marts.artist_identities(read_table(spark, root, "raw_artists"), read_table(spark, root, "name_dictionary"))
+    written = spark.read.parquet(write_table(identities, Workspace(spark, "identities").path("warehouse"), "artist_identities"))
+    return marts.unified_artists(written, read_table(spark, root, "raw_songs"), read_table(spark, root, "raw_streaming_metrics"))
