@@ -277,3 +277,9 @@ def unified_artists_job(spark: SparkSession, root: str) -> DataFrame:
     identities = marts.artist_identities(read_table(spark, root, "raw_artists"), read_table(spark, root, "name_dictionary"))
     written = spark.read.parquet(write_table(identities, Workspace(spark, "identities").path("warehouse"), "artist_identities"))
     return marts.unified_artists(written, read_table(spark, root, "raw_songs"), read_table(spark, root, "raw_streaming_metrics"))
+
+
+def enriched_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the enriched song catalog as a table and return it."""
+    given = (read_table(spark, root, n) for n in ("raw_artists", "raw_albums", "raw_songs", "name_dictionary", "title_glossary"))
+    return spark.read.parquet(write_table(marts.enriched_catalog(*given), Workspace(spark, "enriched").path("warehouse"), "enriched_catalog"))

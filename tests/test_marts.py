@@ -62,3 +62,22 @@ def test_live_trends_read_only_the_dates_that_changed(spark, sf001, tmp_path):
     assert plays.count() == store.current().where("metric_date = DATE'2025-10-05'").join(groups, inc.TREND_KEYS, "left_semi").count() > 0
     scan = plays._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(metric_date" in scan and "2025-10-05" in scan
+
+
+def test_enriched_songs_keep_every_load(spark):
+    artists = rows_for(spark, "raw_artists", [{"artist_id": 1, "artist_name": "MIRA SOLEM", "country_of_origin": "USA", "genre_primary": "indie rock"}])
+    albums = rows_for(spark, "raw_albums", [{"album_id": 2, "album_title": "first light"}])
+    songs = rows_for(spark, "raw_songs", [
+        {"song_id": 1, "artist_id": 1, "album_id": 2, "song_title": "la luna y el mar"},
+        {"song_id": 1, "artist_id": 1, "album_id": 2, "song_title": "la luna y el mar"},
+        {"song_id": 2, "artist_id": 9, "album_id": 9, "song_title": "plain title", "language_original": "en"},
+        {"song_id": 3, "artist_id": 1, "album_id": 9, "song_title": "zzz"},
+    ])
+    dictionary = spark.createDataFrame([(1, "Mira Solen")], "entry_id long, canonical_name string")
+    glossary = spark.createDataFrame([(1, "es", "La Luna Y El Mar", "Moon and Sea")], "glossary_id long, language_code string, title_foreign string, title_english string")
+    got = marts.enriched_catalog(artists, albums, songs, dictionary, glossary)
+    columns = ("song_id", "language", "song_title_english", "translated", "artist_name", "artist_country", "artist_genre", "album_title")
+    spanish = (1, "es", "Moon and Sea", True, "Mira Solen", "US", "Rock", "First Light")
+    assert sorted(tuple(r) for r in got.select(*columns).collect()) == [
+        spanish, spanish, (2, "en", None, False, None, None, None, None), (3, None, None, False, "Mira Solen", "US", "Rock", None)
+    ]
