@@ -218,22 +218,25 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: s
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
+def row_checks(name: str) -> dict[str, Column]:
+    """Per check of single rows of a RAW table, whether a row breaks it (never NULL)."""
+    either = lambda conditions: reduce(lambda x, y: x | y, [F.coalesce(c, F.lit(False)) for c in conditions])
+    checks = {
+        "null_required": either([F.col(c).isNull() for c in required_columns(TABLES[name])]),
+        "too_long": either([F.length(c) > n for c, n in MAX_LENGTHS[name].items()]),
+    }
+    if name in RATE_COLUMNS:
+        checks["rate_out_of_range"] = either([(F.col(c) < 0) | (F.col(c) > 1) for c in RATE_COLUMNS[name]])
+    return checks
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Counts of rows breaking declared keys, required columns, lengths, foreign keys and rate ranges."""
     parts = []
     for name, key in PRIMARY_KEYS.items():
         df = tables[name]
-        required = required_columns(TABLES[name])
-        null_any = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in required])
-        too_long = reduce(lambda x, y: x | y, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in MAX_LENGTHS[name].items()])
-        checks = [
-            ("duplicate_key", F.count(F.lit(1)) - F.count_distinct(key)),
-            ("null_required", _count_if(null_any)),
-            ("too_long", _count_if(too_long)),
-        ]
-        if name in RATE_COLUMNS:
-            bad = reduce(lambda x, y: x | y, [(F.col(c) < 0) | (F.col(c) > 1) for c in RATE_COLUMNS[name]])
-            checks.append(("rate_out_of_range", _count_if(F.coalesce(bad, F.lit(False)))))
+        checks = [("duplicate_key", F.count(F.lit(1)) - F.count_distinct(key))]
+        checks += [(check, _count_if(broken)) for check, broken in row_checks(name).items()]
         one = df.agg(*[F.coalesce(expr, F.lit(0)).cast("bigint").alias(check) for check, expr in checks])
         stacked = one.select(
             F.explode(F.array(*[F.struct(F.lit(check).alias("check_name"), F.col(check).alias("violations"))

@@ -642,6 +642,46 @@ FROM stg_streaming_metrics m LEFT JOIN so USING (song_id) LEFT JOIN al ON al.alb
 LEFT JOIN ar ON ar.artist_id = so.artist_id LEFT JOIN pl USING (platform)"""
 
 
+def _standing(raw: str, key: str, columns: str, invalid: str, orphan: str = "FALSE") -> str:
+    """CTEs that give every row of a RAW table its reason to be refused, NULL for accepted ones."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in columns.split(", "))
+    return f"""
+{raw}_ranked AS (
+  SELECT *, {invalid} AS invalid, row_number() OVER (PARTITION BY {invalid}, {key} ORDER BY created_at DESC NULLS LAST, {order}) AS place
+  FROM {raw}),
+{raw}_judged AS (
+  SELECT '{raw}' AS table_name, {key} AS row_id, created_at,
+         CASE WHEN invalid THEN 'invalid' WHEN place > 1 THEN 'superseded' WHEN {orphan} THEN 'orphan' END AS reason
+  FROM {raw}_ranked)"""
+
+
+def _invalid(required: str, **longest: int) -> str:
+    missing = " OR ".join(f"{c} IS NULL" for c in required.split(", "))
+    return f"({missing} OR " + " OR ".join(f"coalesce(length({c}) > {n}, FALSE)" for c, n in longest.items()) + ")"
+
+
+def _unaccepted(column: str, parent: str) -> str:
+    return f"{column} NOT IN (SELECT row_id FROM {parent}_judged WHERE reason IS NULL)"
+
+
+LOAD_WITH_QUARANTINE_SQL = _with(
+    _standing("raw_artists", "artist_id", "artist_name, country_of_origin, genre_primary, genre_secondary, label_signed_date, "
+              "contract_end_date, social_followers, monthly_listeners",
+              _invalid("artist_id, artist_name", artist_name=500, country_of_origin=100, genre_primary=100, genre_secondary=100)),
+    _standing("raw_albums", "album_id", "artist_id, album_title, release_date, album_type, genre, total_tracks, label_name, distribution_region",
+              _invalid("album_id, artist_id, album_title", album_title=500, album_type=50, genre=100, label_name=200, distribution_region=100),
+              _unaccepted("artist_id", "raw_artists")),
+    _standing("raw_songs", "song_id", "album_id, artist_id, song_title, duration_seconds, is_explicit, language_original, "
+              "featuring_artists, isrc_code, track_number",
+              _invalid("song_id, album_id, artist_id, song_title", song_title=500, language_original=50, featuring_artists=500, isrc_code=20),
+              _unaccepted("album_id", "raw_albums") + " OR " + _unaccepted("artist_id", "raw_artists")),
+    _standing("raw_streaming_metrics", "metric_id", "song_id, platform, region, metric_date, stream_count, skip_rate, save_rate, playlist_adds",
+              "(" + _invalid("metric_id, song_id, platform, region, metric_date", platform=100, region=100)
+              + " OR coalesce(skip_rate < 0 OR skip_rate > 1, FALSE) OR coalesce(save_rate < 0 OR save_rate > 1, FALSE))",
+              _unaccepted("song_id", "raw_songs")),
+) + "\nUNION ALL".join(f"\nSELECT * FROM {t}_judged WHERE reason IS NOT NULL" for t in ("raw_artists", "raw_albums", "raw_songs", "raw_streaming_metrics"))
+
+
 ORACLE_SQL: dict[str, str] = {
     "clean_artists": CLEAN_ARTISTS_SQL,
     "clean_albums": CLEAN_ALBUMS_SQL,
@@ -713,4 +753,5 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_trends_live": STREAMING_TRENDS_LIVE_SQL,
     "weekly_song_chart": WEEKLY_SONG_CHART_SQL,
     "star_schema_load": STAR_SCHEMA_LOAD_SQL,
+    "load_with_quarantine": LOAD_WITH_QUARANTINE_SQL,
 }

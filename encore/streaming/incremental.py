@@ -89,15 +89,19 @@ def staging_store(spark: SparkSession, warehouse: str, entity: str) -> KeyedStor
 
 
 def incremental_clean(spark: SparkSession, entity: str, feed_path: str, store: KeyedStore, checkpoint: str,
-                      max_files_per_trigger: int | None = None, now: dt.datetime = NOW) -> None:
+                      max_files_per_trigger: int | None = None, now: dt.datetime = NOW, received: str | None = None) -> None:
     """Upsert the cleaned INSERT images of a change feed into an STG table by its key; ignore deletes.
 
     Per key the INSERT with the highest ``seq`` wins, across batches too,
     because the store resolves on sequence number, not arrival order.
+    ``received`` names a folder to keep the ``seq`` of all changes in, deletes
+    included, by batch.
     """
     feed_table = ENTITIES[entity][3]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if received:
+            batch.select("seq").distinct().write.mode("overwrite").parquet(f"{received}/batch={batch_id}")
         store.write_changes(cleaned_changes(batch, entity, inserts_only=True, now=now), batch_id)
 
     run_available(feed_stream(spark, feed_path, feed_table, max_files_per_trigger), apply, checkpoint)

@@ -24,12 +24,14 @@ from encore.operators import quality as qa
 from encore.plans import catalog as cat
 from encore.plans import marts
 from encore.session import scratch_folder
+from encore.sources.quarantine import load_with_quarantine
 from encore.sources.schemas import ENTITIES, TABLES
 from encore.sources.staging import STG_PARTITIONING, append_with_defaults, bulk_load_staging, new_artist_announcements
 from encore.sources.generate import generate_catalog
 from encore.sources.tables import read_table, table_path, write_table
 from encore.streaming import incremental as inc
 from encore.streaming.changes import apply_feed, table_changes, upsert_inserts
+from encore.streaming.ledger import NightLedger
 from encore.streaming.store import KeyedStore
 
 
@@ -64,6 +66,11 @@ def generate_sample_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return qa.row_count_audit({name: read_table(spark, out, name) for name in generated})
 
 
+def load_with_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load trusted tables that keep all declared constraints; return the rows that went to quarantine."""
+    return load_with_quarantine(spark, root, Workspace(spark, "quarantine").path("warehouse"))
+
+
 def row_count_audit_job(spark: SparkSession, root: str) -> DataFrame:
     counted = {}
     for entity, (_, raw, stg, _) in ENTITIES.items():
@@ -85,13 +92,18 @@ def append_with_defaults_job(spark: SparkSession, root: str, now: dt.datetime =
 
 # --- change feeds -----------------------------------------------------------------------
 
-def consume_feed(spark: SparkSession, root: str, ws: Workspace, entity: str, max_files_per_trigger: int | None = None) -> KeyedStore:
-    """One entity's STG table after all changes available now; cleaned from RAW if the workspace has none yet."""
+def consume_feed(spark: SparkSession, root: str, ws: Workspace, entity: str, max_files_per_trigger: int | None = None,
+                 feeds: str | None = None, received: str | None = None) -> KeyedStore:
+    """One entity's STG table after all changes available now; cleaned from RAW if the workspace has none yet.
+
+    ``feeds`` is the folder of the change feeds, if they don't lie beside the RAW tables.
+    """
     store = inc.staging_store(spark, ws.path("warehouse"), entity)
     _, raw, stg, feed = ENTITIES[entity]
     if not store.has_base():
         store.write_base(cl.CLEANERS[entity](read_table(spark, root, raw)), STG_PARTITIONING.get(stg))
-    inc.incremental_clean(spark, entity, table_path(root, feed), store, ws.path("checkpoints", feed), max_files_per_trigger)
+    inc.incremental_clean(spark, entity, table_path(feeds or root, feed), store, ws.path("checkpoints", feed),
+                          max_files_per_trigger, received=received)
     return store
 
 
@@ -238,6 +250,23 @@ def nightly_refresh_job(spark: SparkSession, root: str, now: dt.datetime = NOW,
     return reduce(DataFrame.unionByName, parts)
 
 
+def nightly_clean_job(spark: SparkSession, root: str, state: str | None = None, feeds: str | None = None) -> DataFrame:
+    """One night's clean: upsert what the feeds brought since the last night, parents first, and log it.
+
+    Returns the ledger of all nights that ``state`` has seen. A night that
+    stopped halfway is finished, and logged as one night, by the next run.
+    """
+    ws = Workspace(spark, "nightly-clean", state)
+    ledger = NightLedger(spark, ws.path("ledger"))
+    entries = []
+    for entity, (_, _, stg, feed) in ENTITIES.items():
+        received = ws.path("received", feed)
+        store = consume_feed(spark, root, ws, entity, feeds=feeds, received=received)
+        entries.append(ledger.entry(stg, store, received))
+    ledger.append(entries)
+    return ledger.nights()
+
+
 # --- name correction -------------------------------------------------------------------------
 
 def correct_names_job(spark: SparkSession, root: str) -> DataFrame:
