@@ -8,10 +8,11 @@ from encore.operators import enrich as en
 from encore.operators import quality as qa
 from encore.plans import jobs as q
 from encore.plans import semantic as sm
+from encore.sources.schemas import ENTITIES
 from encore.sources.staging import new_artist_announcements, with_defaults
 from encore.sources.tables import read_table
 from encore.streaming import jobs as w
-from encore.streaming.changes import apply_feed
+from encore.streaming.changes import apply_feed, upsert_inserts
 from tests.helpers import same_rows
 
 
@@ -74,7 +75,18 @@ def test_append_with_defaults_keeps_old_rows_and_fills_defaults(spark, sf001):
 
 def test_reconcile_counts_match_the_current_tables(spark, sf001):
     got = {(r.source, r.table_name): r.row_count for r in w.reconcile_counts_job(spark, sf001).collect()}
-    raw = read_table(spark, sf001, "raw_artists")
-    feed = read_table(spark, sf001, "artist_changes")
-    assert got[("new", "stg_artists")] == apply_feed(raw, feed, "artist_id").count()
-    assert got[("old", "stg_artists")] >= raw.count()
+    expected = {}
+    for key, raw, stg, feed in ENTITIES.values():
+        raw, feed = read_table(spark, sf001, raw), read_table(spark, sf001, feed)
+        expected |= {("old", stg): upsert_inserts(raw, feed, key).count(), ("new", stg): apply_feed(raw, feed, key).count()}
+    assert got == expected
+
+
+def test_reconcile_samples_show_the_first_artists_of_both_builds(spark, sf001):
+    raw, feed = read_table(spark, sf001, "raw_artists"), read_table(spark, sf001, "artist_changes")
+    expected = []
+    for source, build in (("Old pattern", upsert_inserts), ("New pattern", apply_feed)):
+        rows = cl.clean_artists(build(raw, feed, "artist_id")).select("artist_id", "artist_name", "country_code", "quality_score").collect()
+        rows.sort(key=lambda r: (r.artist_id, r.artist_name, r.country_code is None, r.country_code or ""))
+        expected += [(source, *r) for r in rows[:5]]
+    assert sorted(map(str, map(tuple, w.reconcile_samples_job(spark, sf001).collect()))) == sorted(map(str, expected))

@@ -45,6 +45,10 @@ def test_a_quiet_night_writes_only_quality_measurements(spark, sf001, tmp_path):
     state = str(tmp_path / "state")
     files = lambda: {os.path.join(d, f) for d, _, names in os.walk(state) for f in names if f.startswith("part-")}
     first = jobs.nightly_refresh_job(spark, sf001, state=state).collect()
+    tables = (("artist_id", "stg_artists", "raw_artists", "artist_changes"), ("album_id", "stg_albums", "raw_albums", "album_changes"),
+              ("song_id", "stg_songs", "raw_songs", "song_changes"), ("metric_id", "stg_streaming_metrics", "raw_streaming_metrics", "metric_changes"))
+    loaded = lambda key, raw, feed: upsert_inserts(read_table(spark, sf001, raw), read_table(spark, sf001, feed), key)
+    assert {r.table_name: r.row_count for r in first} == {stg: loaded(key, raw, feed).count() for key, stg, raw, feed in tables}
     before = files()
     assert same_rows(jobs.nightly_refresh_job(spark, sf001, state=state).collect(), first)
     assert {os.path.relpath(f, state).split("/")[0] for f in files() - before} == {"quality_history"}
