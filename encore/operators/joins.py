@@ -31,11 +31,11 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFram
     return matched.unionByName(unmatched.select(*cols)).unionByName(null_keys.select(*cols))
 
 
-def left_join_unique_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join to a right side with at most one row per key (an aggregate).
+def left_join_few_matches(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join to a right side in which no key holds many rows, such as an aggregate or an artist's albums.
 
-    The right side cannot fan out, so only left-side skew matters, which
-    adaptive execution splits; NULL keys skip the shuffle as above.
+    Only left-side skew matters then, which adaptive execution splits; NULL
+    keys skip the shuffle as above. One join does the work of the three above.
     """
     keyed = left.filter(F.col(key).isNotNull()).join(right, key, "left")
     null_keys = _null_extend(left.filter(F.col(key).isNull()), right, key)

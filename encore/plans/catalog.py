@@ -24,7 +24,7 @@ from encore.functions.scores import (
     mean_of,
     performance_tier,
 )
-from encore.operators.joins import left_join_skew_safe, left_join_unique_right
+from encore.operators.joins import left_join_few_matches, left_join_skew_safe
 
 # Columns of the catalog that describe the artist, album and song (the rollup's grouping key).
 DIMENSION_COLUMNS = [
@@ -90,8 +90,8 @@ def _song_side(songs: DataFrame) -> DataFrame:
 
 def catalog_chain(artists: DataFrame, albums: DataFrame, songs: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Artists left-joined to their albums, and albums to their songs (songs reach artists via albums)."""
-    chain = left_join_skew_safe(_artist_side(artists, as_of), _album_side(albums, as_of), "artist_id")
-    chain = left_join_skew_safe(chain, _song_side(songs), "album_id")
+    chain = _artist_side(artists, as_of).join(_album_side(albums, as_of), "artist_id", "left")
+    chain = left_join_few_matches(chain, _song_side(songs), "album_id")
     return chain.withColumn("is_collaboration", F.coalesce(F.col("featuring_artists").isNotNull(), F.lit(False)))
 
 
@@ -123,7 +123,7 @@ def song_play_totals(metrics: DataFrame) -> DataFrame:
 
 def rollup_from_chain(chain: DataFrame, totals: DataFrame) -> DataFrame:
     """Group chain rows joined with per-song totals by the 31 dimension columns."""
-    joined = left_join_unique_right(chain, totals, "song_id")
+    joined = left_join_few_matches(chain, totals, "song_id")
     grouped = joined.groupBy(*DIMENSION_COLUMNS).agg(
         F.sum("sum_streams").alias("total_streams"),
         F.sum("sum_skip").alias("_sum_skip"),
@@ -176,7 +176,7 @@ def artist_performance(
         F.sum("_n").alias("_album_rows"), F.count(F.lit(1)).alias("album_count")
     )
 
-    per_song = left_join_unique_right(songs.select("artist_id", "song_id"), song_play_totals(metrics), "song_id")
+    per_song = left_join_few_matches(songs.select("artist_id", "song_id"), song_play_totals(metrics), "song_id")
     song_stats = per_song.groupBy("artist_id").agg(
         F.count_distinct("song_id").alias("song_count"),
         F.sum("sum_streams").alias("_streams"),
@@ -186,7 +186,7 @@ def artist_performance(
         F.sum("n_save").alias("_n_save"),
     )
 
-    joined = left_join_unique_right(left_join_unique_right(groups, album_stats, "artist_id"), song_stats, "artist_id")
+    joined = left_join_few_matches(left_join_few_matches(groups, album_stats, "artist_id"), song_stats, "artist_id")
     factor = F.col("_copies") * F.greatest(F.coalesce(F.col("_album_rows"), F.lit(0)), F.lit(1))
     streams = F.col("_streams") * factor if fanout else F.col("_streams")
     return joined.select(
@@ -211,13 +211,13 @@ def song_context(songs: DataFrame, albums: DataFrame, artists: DataFrame) -> Dat
     """Every song with its album's title, release date and type and its own artist's name and country.
 
     Songs whose album or artist is missing stay, with NULLs. Copies of an
-    album or artist repeat the song, as a left join does; both joins are
-    skew-safe, so a hot album or artist is split across tasks.
+    album or artist repeat the song, as a left join does. The songs of a hot album or artist
+    are split across tasks.
     """
     s = songs.select("song_id", "song_title", "album_id", "artist_id", "language_original", "is_explicit")
     al = albums.select("album_id", "album_title", F.col("release_date").alias("album_release_date"), "album_type")
     ar = artists.select("artist_id", "artist_name", F.col("country_code").alias("artist_country"))
-    joined = left_join_skew_safe(left_join_skew_safe(s, al, "album_id"), ar, "artist_id")
+    joined = left_join_few_matches(left_join_few_matches(s, al, "album_id"), ar, "artist_id")
     return joined.select(
         "song_id", "song_title", "album_id", "album_title", "album_release_date", "album_type",
         "artist_id", "artist_name", "artist_country", "language_original", "is_explicit",
@@ -233,7 +233,7 @@ def catalog_health(artists: DataFrame, albums: DataFrame, songs: DataFrame) -> D
     """
     album_n = albums.groupBy("album_id").agg(F.count(F.lit(1)).alias("_na"))
     artist_n = artists.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_nr"))
-    s = left_join_unique_right(left_join_unique_right(songs, album_n, "album_id"), artist_n, "artist_id")
+    s = left_join_few_matches(left_join_few_matches(songs, album_n, "album_id"), artist_n, "artist_id")
     mult = F.coalesce(F.col("_na"), F.lit(1)) * F.coalesce(F.col("_nr"), F.lit(1))
     rows = F.sum(mult)
     explicit = F.sum(F.when(F.col("is_explicit"), mult).otherwise(0))

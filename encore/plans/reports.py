@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.scores import AS_OF, date_lit, mean_of, round_half_up
 from encore.functions.text import KNOWN_PLATFORMS
-from encore.operators.joins import left_join_unique_right
+from encore.operators.joins import left_join_few_matches
 
 
 def asc(name: str) -> Column:
@@ -60,7 +60,7 @@ def contracts_in_window(chain: DataFrame, plays: DataFrame, as_of: dt.date = AS_
         (F.col("contract_end_date") >= start) & (F.col("contract_end_date") < F.date_add(start, days))
     )
     cols, order = ["artist_name", "contract_end_date", "monthly_listeners"], [asc("contract_end_date"), asc("artist_name"), desc("monthly_listeners")]
-    rows = left_join_unique_right(rows.select("song_id", *cols), plays.select("song_id", "n_plays"), "song_id")
+    rows = left_join_few_matches(rows.select("song_id", *cols), plays.select("song_id", "n_plays"), "song_id")
     rows = rows.groupBy(*cols).agg(F.sum(F.coalesce("n_plays", F.lit(1))).alias("_n")).orderBy(*order).limit(k)
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least("_n", F.lit(k)))))
     return rows.select(*cols).orderBy(*order).limit(k)
@@ -91,7 +91,7 @@ def song_title_stream_totals(chain: DataFrame, totals: DataFrame, k: int = 10) -
 
     ``chain`` is the catalog down to its songs, ``totals`` the play totals per song.
     """
-    g = left_join_unique_right(chain.select("song_id", "song_title", "artist_name"), totals, "song_id")
+    g = left_join_few_matches(chain.select("song_id", "song_title", "artist_name"), totals, "song_id")
     g = g.groupBy("song_title", "artist_name").agg(
         F.sum("sum_streams").alias("total_streams"),
         F.sum("sum_skip").alias("_sk"),
