@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.boilerplate import drop_boilerplate_lines
-from encore.llm.common import read_documents, saved, small
+from encore.llm.common import free_name, read_documents, saved, small
 from encore.llm.jobs import default_ranks
 from encore.llm.mixing import repeat_documents
 from encore.llm.near_duplicates import near_duplicate_groups
@@ -33,8 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    surplus = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_surplus"))
-    return docs.join(small(saved(surplus)), F.col("doc_id") == F.col("_surplus"), "left_anti")
+    id_ = free_name(docs, "_surplus")
+    surplus = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias(id_))
+    return docs.join(small(saved(surplus)), F.col("doc_id") == F.col(id_), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

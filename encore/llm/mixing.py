@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import ascii_words, import_on_workers, saved
+from encore.llm.common import ascii_words, free_name, import_on_workers, saved
 
 BLOCK_ROWS = 20_000
 MAX_SOURCES = 100_000
@@ -147,7 +147,8 @@ def repeat_documents(documents: DataFrame, id_col: str = "doc_id", source_col: s
     """
     size = ascii_words(F.col(text_col))
     counts = mix_sources(documents, id_col, source_col, size, **options)
-    counts = counts.where("copies > 0").groupBy(F.col(id_col).alias("_mixed_id"), F.col("size").alias("_mixed_size")).agg(F.max("copies").alias("_copies"))
-    same = F.col(id_col).eqNullSafe(F.col("_mixed_id")) & (size == F.col("_mixed_size"))
-    taken = documents.join(counts, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    key, length, times, copy = (free_name(documents, n) for n in ("_key", "_length", "_times", "_copy"))
+    counts = counts.where("copies > 0").groupBy(F.col(id_col).alias(key), F.col("size").alias(length)).agg(F.max("copies").alias(times))
+    same = F.col(id_col).eqNullSafe(F.col(key)) & (size == F.col(length))
+    taken = documents.join(counts, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times))))
     return taken.select(*documents.columns)
