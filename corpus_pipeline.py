@@ -15,7 +15,7 @@ from encore.llm.boilerplate import drop_boilerplate_lines
 from encore.llm.common import free_name, read_documents, saved, small
 from encore.llm.jobs import default_ranks
 from encore.llm.mixing import repeat_documents
-from encore.llm.near_duplicates import near_duplicate_groups
+from encore.llm.near_duplicates import near_duplicate_groups, with_groups
 from encore.llm.packing import pack_sequences
 from encore.llm.quality import passing_documents
 from encore.session import scratch_folder
@@ -27,8 +27,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the lines that a source repeats in many of its documents."""
-    return drop_boilerplate_lines(docs, "source", "text").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Without the lines that a source repeats in many of its documents, near copies counting as one."""
+    group, first = free_name(docs, "_group"), free_name(docs, "_first")
+    grouped = saved(with_groups(docs, group, first))
+    kept = drop_boilerplate_lines(grouped, "source", "text", group=group).select(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,15 +33,20 @@ def _line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
+def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int, group: str | None = None) -> DataFrame:
     """(``host``, ``lines``): hashes of the lines on more than ``max_ratio`` of a host's pages, and on ``min_pages`` at least.
 
-    A host has fewer such lines than ``1 / max_ratio`` times its mean number
-    of lines a page, so its array is short however many pages it has.
+    Pages of one ``group`` count as one page. A host has fewer such lines than
+    ``1 / max_ratio`` times its mean number of lines a page, so its array is
+    short however many pages it has.
     """
-    pages = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.col(text).alias("text"))
+    groups = [F.col(group).alias("group")] if group else []
+    pages = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.col(text).alias("text"), *groups)
     keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    lines = pages.select("host", F.explode(keys).alias("line")).where("line IS NOT NULL")
+    lines = pages.select(*pages.drop("text").columns, F.explode(keys).alias("line")).where("line IS NOT NULL")
+    pages = pages.drop("text")
+    if group:
+        lines, pages = lines.distinct(), pages.distinct()
     frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
     common = frequent.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
@@ -49,7 +54,13 @@ def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, m
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, host: str, text: str, max_ratio: float = 0.02, min_pages: int = 10, dropped: str | None = None
+    pages: DataFrame,
+    host: str,
+    text: str,
+    max_ratio: float = 0.02,
+    min_pages: int = 10,
+    dropped: str | None = None,
+    group: str | None = None,
 ) -> DataFrame:
     """``pages`` with the lines removed from ``text`` that more than ``max_ratio`` of their host's pages contain.
 
@@ -57,8 +68,10 @@ def drop_boilerplate_lines(
     others as a whole, which is for near-duplicate removal to judge. Pages
     without a host or text stay as they are, and repeated rows count as pages
     of their own. ``dropped`` names a column for the number of lines removed.
+    ``group`` names a column with each page's group of near copies, which then
+    counts as one page, so that copies don't make their own text boilerplate.
     """
-    common = saved(site_boilerplate(pages, host, text, max_ratio, min_pages))
+    common = saved(site_boilerplate(pages, host, text, max_ratio, min_pages, group))
     site, lines, kept = (free_name(pages, n) for n in ("_site", "_lines", "_kept"))
     marked = pages.join(small(common.toDF(site, lines), 10_000), F.col(host) == F.col(site), "left")
     split = F.split(text, "\n")

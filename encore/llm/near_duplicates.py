@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import map_columns, runs, saved, small
+from encore.llm.common import free_name, map_columns, runs, saved, small
 from encore.llm.components import connected_components
 from encore.llm.sketches import band_keys, jaccard_at_least, shingle_set, similarity_sketch
 
@@ -206,3 +206,26 @@ def near_duplicate_groups(
         F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
+
+
+def with_groups(documents: DataFrame, group: str, first: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``documents`` with the number of each row's ``group`` of near duplicates, and whether the row is the ``first`` of it.
+
+    Every row is a document of its own, whatever its id. The first row of a
+    group is one with the smallest id; rows without an id come last.
+    """
+    row = free_name(documents, "_row")
+    rows = saved(documents.withColumn(row, F.monotonically_increasing_id()))
+    found = near_duplicate_groups(rows, row, text_col).where("NOT kept")
+    surplus = saved(found.select(F.col(row).alias("member"), F.col("component_id").alias("in_group")))
+    linked = saved(surplus.union(surplus.select("in_group", "in_group").distinct()))
+    ids = rows.select(F.col(row).alias("member"), F.col(id_col).alias("id")).join(small(linked), "member")
+    firsts = ids.groupBy("in_group").agg(F.min(F.struct(F.col("id").isNull(), "id", "member")).alias("least"))
+    firsts = saved(firsts.select(F.col("least.member").alias("member"), F.lit(True).alias("leads")))
+    number, leads = free_name(rows, "_number"), free_name(rows, "_leads")
+    members = saved(linked.join(small(firsts), "member", "left").select("member", "in_group", F.coalesce("leads", F.lit(False))))
+    member = free_name(rows, "_member")
+    marked = rows.join(small(members.toDF(member, number, leads)), F.col(row) == F.col(member), "left")
+    return marked.select(
+        *documents.columns, F.coalesce(number, row).alias(group), F.coalesce(leads, F.lit(True)).alias(first)
+    )
