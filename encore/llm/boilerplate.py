@@ -1,11 +1,11 @@
-"""Removing lines that a site repeats on many of its pages."""
+"""Removing lines that a site repeats on many of its pages, and long passages that documents share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, saved, small
+from encore.llm.common import ascii_words, free_name, saved, small
 
 _SPACE = r"[\x00-\x20\x{00A0}]+"
 # Elements whose content isn't shown, comments, and tags that end a line.
@@ -83,3 +83,32 @@ def drop_boilerplate_lines(
     if dropped:
         columns[dropped] = F.when(has_text, F.size(split) - F.size(kept)).otherwise(0).cast("long")
     return marked.select(*(c.alias(n) for n, c in columns.items()))
+
+
+def drop_repeated_passages(documents: DataFrame, text: str, group: str, first: str, id_col: str, min_words: int = 51) -> DataFrame:
+    """``documents`` in which each line of ``min_words`` words or more stands in one group of near copies only.
+
+    ``group`` and ``first`` name columns as ``with_groups`` adds them. Of the
+    groups that hold a passage, one whose first document has it keeps it, the
+    one with the smallest id. All members of a group keep or lose a passage
+    alike, so they stay near copies. A document is left out if nothing but
+    passages kept elsewhere is in it.
+    """
+    documents = saved(documents)
+    split = F.split(text, "\n")
+    # Counting words is slow, and n words take 2 n - 1 characters at least.
+    long = lambda line: F.when(F.length(line) >= 2 * min_words - 1, ascii_words(line) >= min_words).otherwise(False)
+    passages = F.array_distinct(F.transform(F.filter(split, long), _line_key))
+    rank = F.struct((~F.col(first)).alias("later"), F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(group).alias("group"))
+    held = saved(documents.select(rank.alias("rank"), F.explode(passages).alias("line")))
+    in_group = F.col("rank.group")
+    spread = held.groupBy("line").agg(F.min(in_group).alias("low"), F.max(in_group).alias("high"), F.min("rank").alias("keeper"))
+    repeated = saved(spread.where("low < high").select("line", F.col("keeper.group").alias("keeper")))
+    surplus = held.join(small(repeated), "line").where(in_group != F.col("keeper")).groupBy(in_group.alias("group")).agg(F.collect_set("line"))
+    member, lines, kept = (free_name(documents, n) for n in ("_member", "_lines", "_kept"))
+    marked = documents.join(small(saved(surplus.toDF(member, lines))), F.col(group) == F.col(member), "left")
+    passes = F.filter(split, lambda line: ~(long(line) & F.coalesce(F.array_contains(F.col(lines), _line_key(line)), F.lit(False))))
+    marked = marked.withColumn(kept, F.when(F.col(lines).isNotNull(), passes))
+    marked = marked.where(F.col(kept).isNull() | (F.size(kept) == F.size(split)) | F.exists(kept, lambda line: F.trim(line) != ""))
+    columns = {c: F.col(c) for c in documents.columns} | {text: F.coalesce(F.array_join(kept, "\n"), F.col(text))}
+    return marked.select(*(c.alias(n) for n, c in columns.items()))

@@ -25,3 +25,16 @@ def test_near_copies_do_not_make_their_text_boilerplate(spark):
     stripped = drop_repeated_lines(spark, documents(spark, copies + others), "")
     left = {r.doc_id: r.text for r in keep_one_of_each_group(spark, stripped, "").collect()}
     assert left == {0: copies[0][1]} | {i: text.removeprefix("Share this page\n") for i, text, _ in others}
+
+
+def test_long_passages_stay_once(spark):
+    passage, other = line("passage", 60), line("other passage", 55)
+    rows = [(i, "\n".join([line(f"{i} a", 40), passage, line(f"{i} b", 40)]), f"source {i % 20}") for i in range(40)]
+    rows += [(50, f"{passage}\n{other}", None), (51, f"{other}\n{line('last', 70)}", "a"), (7, f"{other}\n{line('least', 80)}", "b")]
+    rows += [(i, f"{line(i, 30)}\nNo source, one footer", None) for i in range(100, 120)]
+    left = {(r.doc_id, r.source): r.text for r in drop_repeated_lines(spark, documents(spark, rows), "").collect()}
+    assert [k for k, text in left.items() if passage in text] == [(0, "source 0")]
+    assert [k for k, text in left.items() if other in text] == [(7, "b")]
+    assert (50, None) not in left and len(left) == len(rows) - 1
+    assert left[1, "source 1"] == f"{line('1 a', 40)}\n{line('1 b', 40)}"
+    assert all(left[i, None] == line(i, 30) for i in range(100, 120))
