@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from encore.llm.common import ascii_words, free_name, saved, small
 
-_SPACE = r"[\x00-\x20\x{00A0}]+"
+# White space within a line, other than a single space.
+_SPACE = r"[\x00-\x09\x0B-\x1F\x{00A0}][\x00-\x09\x0B-\x20\x{00A0}]*|\x20[\x00-\x09\x0B-\x20\x{00A0}]+"
 # Elements whose content isn't shown, comments, and tags that end a line.
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>"
 _LINE_ENDS = r"(?i)<(/?(p|div|li|ul|ol|h[1-6]|tr|table|nav|footer|header|article|section|title|pre|blockquote)|br|hr)\b[^>]*>"
 
+CLEAR_RATIO = 0.1  # of a host's pages: a line on more of them is boilerplate, however few pages the host has
+REPEATED_PAGES = 3
+
 
 def host_of(url: Column) -> Column:
     """The lower-cased host of a URL, without user name and port; null where there is none."""
@@ -27,14 +31,20 @@ def visible_lines(html: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x20\t]*\n\s*", "\n"), F.lit(" \n"))
 
 
-def _line_key(line: Column) -> Column:
-    """Lines count as equal if they differ in white space at most; lines without text have no key."""
-    bare = F.trim(F.regexp_replace(line, _SPACE, " "))
-    return F.when(bare != "", F.xxhash64(bare))
+def _line_keys(text: Column) -> Column:
+    """A key per line. Lines count as equal if they differ in white space at most; lines without text have no key."""
+    bare = F.split(F.regexp_replace(text, _SPACE, " "), "\n")
+    return F.transform(bare, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+
+
+def _lines_without(text: Column, keys: Column) -> Column:
+    """The lines of ``text`` whose keys are not among ``keys``."""
+    passes = F.zip_with(F.split(text, "\n"), _line_keys(text), lambda line, key: F.when(~F.coalesce(F.array_contains(keys, key), F.lit(False)), line))
+    return F.filter(passes, lambda line: line.isNotNull())
 
 
 def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int, group: str | None = None) -> DataFrame:
-    """(``host``, ``lines``): hashes of the lines on more than ``max_ratio`` of a host's pages, and on ``min_pages`` at least.
+    """(``host``, ``lines``): hashes of the lines that ``drop_boilerplate_lines`` takes for boilerplate of a host.
 
     Pages of one ``group`` count as one page. A host has fewer such lines than
     ``1 / max_ratio`` times its mean number of lines a page, so its array is
@@ -42,14 +52,15 @@ def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, m
     """
     groups = [F.col(group).alias("group")] if group else []
     pages = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.col(text).alias("text"), *groups)
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    keys = F.array_distinct(_line_keys(F.col("text")))
     lines = pages.select(*pages.drop("text").columns, F.explode(keys).alias("line")).where("line IS NOT NULL")
     pages = pages.drop("text")
     if group:
         lines, pages = lines.distinct(), pages.distinct()
-    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min(min_pages, REPEATED_PAGES))
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    common = frequent.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
+    often = (F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("pages"))
+    common = frequent.join(totals, "host").where(often | (F.col("n") > max(max_ratio, CLEAR_RATIO) * F.col("pages")))
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
@@ -64,6 +75,10 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """``pages`` with the lines removed from ``text`` that more than ``max_ratio`` of their host's pages contain.
 
+    A share of up to ``CLEAR_RATIO`` counts from ``min_pages`` pages on, as
+    a few copies of a page reach it on a small host; a larger one counts on
+    a host of any size, once ``REPEATED_PAGES`` pages have the line.
+
     A page that would lose all its lines stays as it is: it is a copy of
     others as a whole, which is for near-duplicate removal to judge. Pages
     without a host or text stay as they are, and repeated rows count as pages
@@ -74,14 +89,12 @@ def drop_boilerplate_lines(
     common = saved(site_boilerplate(pages, host, text, max_ratio, min_pages, group))
     site, lines, kept = (free_name(pages, n) for n in ("_site", "_lines", "_kept"))
     marked = pages.join(small(common.toDF(site, lines), 10_000), F.col(host) == F.col(site), "left")
-    split = F.split(text, "\n")
-    passes = F.filter(split, lambda line: ~F.coalesce(F.array_contains(F.col(lines), _line_key(line)), F.lit(False)))
-    marked = marked.withColumn(kept, F.when(F.col(lines).isNotNull(), passes))
+    marked = marked.withColumn(kept, F.when(F.col(lines).isNotNull(), _lines_without(F.col(text), F.col(lines))))
     has_text = F.exists(F.col(kept), lambda line: F.trim(line) != "")
     columns = {c: F.col(c) for c in pages.columns}
     columns[text] = F.when(has_text, F.array_join(kept, "\n")).otherwise(F.col(text))
     if dropped:
-        columns[dropped] = F.when(has_text, F.size(split) - F.size(kept)).otherwise(0).cast("long")
+        columns[dropped] = F.when(has_text, F.size(F.split(text, "\n")) - F.size(kept)).otherwise(0).cast("long")
     return marked.select(*(c.alias(n) for n, c in columns.items()))
 
 
@@ -98,17 +111,16 @@ def drop_repeated_passages(documents: DataFrame, text: str, group: str, first: s
     split = F.split(text, "\n")
     # Counting words is slow, and n words take 2 n - 1 characters at least.
     long = lambda line: F.when(F.length(line) >= 2 * min_words - 1, ascii_words(line) >= min_words).otherwise(False)
-    passages = F.array_distinct(F.transform(F.filter(split, long), _line_key))
+    passages = F.array_distinct(_line_keys(F.array_join(F.filter(split, long), "\n")))
     rank = F.struct((~F.col(first)).alias("later"), F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(group).alias("group"))
-    held = saved(documents.select(rank.alias("rank"), F.explode(passages).alias("line")))
+    held = saved(documents.select(rank.alias("rank"), F.explode(passages).alias("line")).where("line IS NOT NULL"))
     in_group = F.col("rank.group")
     spread = held.groupBy("line").agg(F.min(in_group).alias("low"), F.max(in_group).alias("high"), F.min("rank").alias("keeper"))
     repeated = saved(spread.where("low < high").select("line", F.col("keeper.group").alias("keeper")))
     surplus = held.join(small(repeated), "line").where(in_group != F.col("keeper")).groupBy(in_group.alias("group")).agg(F.collect_set("line"))
     member, lines, kept = (free_name(documents, n) for n in ("_member", "_lines", "_kept"))
     marked = documents.join(small(saved(surplus.toDF(member, lines))), F.col(group) == F.col(member), "left")
-    passes = F.filter(split, lambda line: ~(long(line) & F.coalesce(F.array_contains(F.col(lines), _line_key(line)), F.lit(False))))
-    marked = marked.withColumn(kept, F.when(F.col(lines).isNotNull(), passes))
+    marked = marked.withColumn(kept, F.when(F.col(lines).isNotNull(), _lines_without(F.col(text), F.col(lines))))
     marked = marked.where(F.col(kept).isNull() | (F.size(kept) == F.size(split)) | F.exists(kept, lambda line: F.trim(line) != ""))
     columns = {c: F.col(c) for c in documents.columns} | {text: F.coalesce(F.array_join(kept, "\n"), F.col(text))}
     return marked.select(*(c.alias(n) for n, c in columns.items()))

@@ -85,6 +85,13 @@ def test_boilerplate_by_host(spark):
     assert drop_boilerplate_lines(df.limit(0), "host", "text").columns == df.columns
 
 
+def test_boilerplate_of_small_hosts(spark):
+    rows = [(i, f"host of {n}", f"only {i}" + "\nBuy now" * (i % 3 == 0) + "\nSaid twice" * (i < 2)) for n in (9, 24, 320) for i in range(n)]
+    texts = [r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, "id long, host string, text string"), "host", "text").collect()]
+    assert len(texts) == len(rows) and not any("Buy now" in t for t in texts)
+    assert sum("Said twice" in t for t in texts) == 6
+
+
 def test_lines_and_host_of_a_page(spark):
     html = "<head><title>T &amp; U</title><script>x<1</script></head><p>one<b>two</b></p><!-- no --><div>three<br>four</div>"
     row = spark.createDataFrame([(html, "HTTPS://me@Www.Example.org:80/a?b")], "h string, u string").select(visible_lines(F.col("h")), host_of(F.col("u"))).first()
