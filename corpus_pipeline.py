@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.boilerplate import drop_boilerplate_lines, drop_repeated_passages
-from encore.llm.common import free_name, read_documents, saved, small
+from encore.llm.common import free_name, read_documents, saved
 from encore.llm.jobs import default_ranks
 from encore.llm.mixing import repeat_documents
-from encore.llm.near_duplicates import near_duplicate_groups, with_groups
+from encore.llm.near_duplicates import with_groups
 from encore.llm.packing import pack_sequences
 from encore.llm.quality import passing_documents
 from encore.session import scratch_folder
@@ -41,9 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    id_ = free_name(docs, "_surplus")
-    surplus = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias(id_))
-    return docs.join(small(saved(surplus)), F.col("doc_id") == F.col(id_), "left_anti")
+    group, first = free_name(docs, "_group"), free_name(docs, "_first")
+    return with_groups(docs, group, first).where(F.col(first)).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

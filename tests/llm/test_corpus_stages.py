@@ -38,3 +38,10 @@ def test_long_passages_stay_once(spark):
     assert (50, None) not in left and len(left) == len(rows) - 1
     assert left[1, "source 1"] == f"{line('1 a', 40)}\n{line('1 b', 40)}"
     assert all(left[i, None] == line(i, 30) for i in range(100, 120))
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    copied, clean, unnamed = (line(k, 90) for k in ("copied", "clean", "unnamed"))
+    rows = [(1, copied, "a"), (2, copied, "a"), (2, clean, "a"), (3, clean, "b"), (3, clean, "b"), (None, unnamed, "a"), (None, unnamed, "b")]
+    left = keep_one_of_each_group(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, unnamed), (1, copied), (2, clean)]
