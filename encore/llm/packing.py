@@ -126,17 +126,23 @@ class Packer:
         """Empties the least full bins while the total length leaves room for fewer bins.
 
         Every step raises the sum of squared fills, so the search ends; it
-        stops at a bin from which no step leads on, after trying all bins.
+        stops after a round over all bins in which no step was found.
         """
         least = -(-int(self.lengths.sum()) // self.capacity)
         stuck: set[int] = set()
+        moved = False
         while np.count_nonzero(self.free < self.capacity) > least:
             under = [b for b in np.flatnonzero((self.free > 0) & (self.free < self.capacity)) if b not in stuck]
             if not under:
-                break
+                if not moved:
+                    break
+                stuck, moved = set(), False
+                continue
             low = max(under, key=lambda b: self.free[b])
             others = np.flatnonzero((self.free[self.bin] > 0) & (self.bin != low))
-            if not self._improve(low, np.flatnonzero(self.bin == low), others):
+            if self._improve(low, np.flatnonzero(self.bin == low), others):
+                moved = True
+            else:
                 stuck.add(low)
 
     def pack(self) -> np.ndarray:

@@ -122,3 +122,8 @@ def test_neighbours_against_brute_force(spark):
     assert len(got) == 30 and hits >= 0.9 * 150
     assert [i for i, _ in got[50]] == [700, 701, 702, 703, 704]
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_packing_tries_stuck_sequences_again():
+    lengths = [66, 22, 49, 45, 31, 45, 52, 33, 48, 26, 66, 21, 40, 39]
+    assert len(set(Packer(lengths, 100).pack().tolist())) == 6
