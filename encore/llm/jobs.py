@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from encore.llm.boilerplate import drop_boilerplate_lines, host_of, visible_lines
 from encore.llm.common import read_documents, saved
+from encore.llm.impact_index import highest_products, whole_numbers
 from encore.llm.mixing import mix_sources
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.packing import pack_sequences
 from encore.llm.permutation_index import nearest_neighbours
 from encore.llm.personal_data import KINDS, find_personal_data
 from encore.llm.quality import quality_cascade
+from encore.llm.repetitions import find_repetitions
 from encore.llm.shards import assign_shards
 from encore.llm.toxicity import score_toxicity, train_toxicity
+from encore.llm.turn_repair import repair_conversations
 
 N_SHARDS = 40
 
@@ -91,3 +94,28 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = read_documents(spark, root)
     scored = score_toxicity(documents, train_toxicity(documents, read_documents(spark, root, "labels"), ~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words: how many, the one with the most repeats, and digests of all and of the text without them."""
+    found = find_repetitions(documents)
+    # Runs come by start and period, so the first of equally long ones stays.
+    more = lambda a, b: F.when(a.isNull() | (b["length"] * a["period"] > a["length"] * b["period"]), b).otherwise(a)
+    longest = F.reduce("runs", F.get("runs", F.lit(0)), more)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def highest_vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty vectors with the highest inner product with every twentieth one, in steps of 1/64."""
+    vectors = read_documents(spark, root, "embeddings").select("vec_id", whole_numbers(F.col("embedding"), 64).alias("vector"))
+    return highest_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def repaired_digests(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults, its cheapest repair, and a digest of the repaired turns."""
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair_conversations(turns).withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("turns")
