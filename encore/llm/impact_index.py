@@ -3,7 +3,7 @@
 A block of vectors posts every vector in one file per component, in order of that
 component's value. What a posting adds to a query's scores, its impact, then falls
 along each file, or rises for a negative weight. A query takes all files together,
-one impact class after the other, each half as high as the one before. What the
+one impact class after the other, each an eighth as high as the one before. What the
 classes still to come can add at most bounds every score; once that proves all but
 a few vectors to lie below the k best, the few are scored exactly.
 """
@@ -30,7 +30,7 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        columns = np.ascontiguousarray(vectors.T)
+        columns = np.ascontiguousarray(vectors.T, np.int32 if np.abs(vectors).max() < 1 << 30 else np.int64)
         self.rows = np.argsort(columns, axis=1, kind="stable")
         self.values = np.take_along_axis(columns, self.rows, axis=1)
 
@@ -41,15 +41,19 @@ class ImpactIndex:
         """
         weights = np.abs(query)
         # Impacts count from the component's worst value, so that none is negative.
-        worst = np.where(query > 0, self.values[:, 0], self.values[:, -1])
-        highest = weights * (self.values[:, -1] - self.values[:, 0])
-        sums = np.full(len(self.ids), int((worst * query).sum()), np.int64)
-        sums[self.ids == own] = LOWEST
+        ends = self.values[:, [0, -1]].astype(np.int64)
+        worst = np.where(query > 0, ends[:, 0], ends[:, 1])
+        highest = weights * (ends[:, 1] - ends[:, 0])
+        base = int((worst * query).sum())
+        # Short numbers, where they do, halve the time.
+        kind = np.dtype(np.int32 if int(highest.sum()) + abs(base) < 1 << 29 else np.int64)
+        sums, room = np.full(len(self.ids), base, kind), np.empty(len(self.ids), kind)
+        sums[self.ids == own] = np.iinfo(kind).min // 2
         taken, floor = np.zeros(len(query), np.int64), int(highest.max(initial=0))
         while floor:
-            floor //= 2
+            floor //= 8
             for c in np.flatnonzero(highest > floor).tolist():
-                rows, gains = self._segment(c, int(query[c]), int(worst[c]), int(taken[c]), floor)
+                rows, gains = self._segment(c, int(query[c]), int(worst[c]), int(taken[c]), floor, room)
                 np.add.at(sums, rows, gains)
                 taken[c] += len(rows)
             possible = self._possible(sums, int(np.minimum(highest, floor).sum()), k, reached)
@@ -61,14 +65,15 @@ class ImpactIndex:
         first = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible][first], scores[first]
 
-    def _segment(self, component: int, weight: int, worst: int, taken: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
-        """The postings of a component with an impact above ``floor`` that follow the ``taken`` highest ones, and their impacts."""
+    def _segment(self, component: int, weight: int, worst: int, taken: int, floor: int, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The postings of a component with an impact above ``floor`` that follow the ``taken`` highest ones, and their impacts, put in ``room``."""
         values, n = self.values[component], len(self.ids)
         if weight > 0:
             begin, end = values.searchsorted(worst + floor // weight, "right"), n - taken
         else:
             begin, end = taken, values.searchsorted(worst - floor // -weight, "left")
-        return self.rows[component, begin:end], (values[begin:end] - worst) * weight
+        gains = np.subtract(values[begin:end], worst, out=room[: end - begin])
+        return self.rows[component, begin:end], np.multiply(gains, weight, out=gains)
 
     def _possible(self, sums: np.ndarray, more: int, k: int, reached: int) -> np.ndarray:
         """The vectors that may be among the best ``k`` if each score exceeds its sum by ``more`` at most."""
