@@ -19,20 +19,14 @@ from pyspark.sql import functions as F
 
 from encore.functions.scores import NOW, timestamp_lit
 from encore.operators.cleaning import CLEANERS
-from encore.plans.catalog import streaming_trends
-from encore.session import checkpoint_root
+from encore.sources.files import Files
 from encore.sources.schemas import ENTITIES, TABLES
+from encore.sources.staging import STG_PARTITIONING
+from encore.sources.tables import read_table
 from encore.streaming.changes import latest_per_key
 from encore.streaming.store import DELETED, SEQ, KeyedStore
 
-TREND_KEYS = ["metric_date", "platform", "region_code"]
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+FULL_SHARE = 0.25  # of a derived table: once more than that has changed, a rebuild is cheaper than resolving the changes in every read
 
 
 def feed_stream(spark: SparkSession, feed_path: str, feed_table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,7 +40,7 @@ def feed_stream(spark: SparkSession, feed_path: str, feed_table: str, max_files_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = feed_path.rstrip("/")
-    if _is_file(spark, path):
+    if Files(spark).is_file(path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -85,7 +79,7 @@ def staging_store(spark: SparkSession, warehouse: str, entity: str) -> KeyedStor
     key, _, stg, _ = ENTITIES[entity]
     return KeyedStore(spark, f"{warehouse.rstrip('/')}/{stg}.changes", key,
                       columns=TABLES[stg].fieldNames(), base_path=f"{warehouse.rstrip('/')}/{stg}.parquet",
-                      schema=TABLES[stg])
+                      schema=TABLES[stg], partition_by=STG_PARTITIONING.get(stg))
 
 
 def incremental_clean(spark: SparkSession, entity: str, feed_path: str, store: KeyedStore, checkpoint: str,
@@ -107,7 +101,7 @@ def incremental_clean(spark: SparkSession, entity: str, feed_path: str, store: K
     run_available(feed_stream(spark, feed_path, feed_table, max_files_per_trigger), apply, checkpoint)
 
 
-REFRESH_NAMES = {e: f"{stg}_dt" for e, (_, _, stg, _) in ENTITIES.items()}
+REFRESH_NAMES = {"artists": "stg_artists_dt", "albums": "stg_albums_dt", "songs": "stg_songs_dt", "streaming_metrics": "stg_metrics_dt"}
 
 
 def refresh_number(entity: str, batch_id: int) -> int:
@@ -116,8 +110,11 @@ def refresh_number(entity: str, batch_id: int) -> int:
 
 
 def log_refresh(spark: SparkSession, log_path: str, refresh_id: int, name: str, mode: str, started: dt.datetime,
-                target_lag: str = "1 hour", state: str = "SUCCEEDED") -> None:
-    """Append one refresh log row (idempotent per refresh id: its folder is overwritten)."""
+                target_lag: str = "1 hour", state: str = "SUCCEEDED", row_count: int | None = None, last_batch: int | None = None) -> None:
+    """Append one refresh log row (idempotent per refresh id: its folder is overwritten).
+
+    ``row_count`` is what the table holds now, ``last_batch`` the last change batch that the refresh covers.
+    """
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = spark.range(1).select(
         F.lit(refresh_id).cast("bigint").alias("refresh_id"),
@@ -128,14 +125,16 @@ def log_refresh(spark: SparkSession, log_path: str, refresh_id: int, name: str,
         timestamp_lit(started).alias("refresh_start_time"),
         timestamp_lit(ended).alias("refresh_end_time"),
         timestamp_lit(started).alias("data_timestamp"),
+        F.lit(row_count).cast("bigint").alias("row_count"),
+        F.lit(last_batch).cast("bigint").alias("last_batch"),
     )
     folder = f"{log_path.rstrip('/')}/name={name}/mode={mode}/refresh={refresh_id}"
     row.coalesce(1).write.mode("overwrite").parquet(folder)
 
 
-def derived_store(spark: SparkSession, path: str, entity: str) -> KeyedStore:
+def derived_store(spark: SparkSession, path: str, entity: str, buckets: int | None = None) -> KeyedStore:
     key, _, stg, _ = ENTITIES[entity]
-    return KeyedStore(spark, path, key, columns=TABLES[stg].fieldNames(), schema=TABLES[stg])
+    return KeyedStore(spark, path, key, columns=TABLES[stg].fieldNames(), schema=TABLES[stg], buckets=buckets)
 
 
 def full_refresh(spark: SparkSession, entity: str, raw: DataFrame, feed: DataFrame, store: KeyedStore,
@@ -175,57 +174,29 @@ def incremental_refresh(spark: SparkSession, entity: str, feed_path: str, store:
     run_available(feed_stream(spark, feed_path, feed_table, max_files_per_trigger), apply, checkpoint)
 
 
-def read_refresh_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).select(*TABLES["refresh_log"].fieldNames())
-
-
-def plays_of_groups(plays: KeyedStore, groups: DataFrame) -> DataFrame:
-    """Current plays of the given trend groups.
+def refresh_derived_table(spark: SparkSession, entity: str, raw_root: str, feed_path: str, store: KeyedStore, checkpoint: str,
+                          log_path: str, now: dt.datetime = NOW, count_rows: bool = False) -> None:
+    """Bring a derived table up to its change feed in the cheaper way, and log it as one refresh.
 
-    The dates of the groups, one per calendar day at most, become a filter
-    on the folders of a table laid out by ``metric_date``.
+    Changes are stored beside the table and resolved when it is read. Once
+    they exceed ``FULL_SHARE`` of the table, it is rebuilt with them. A
+    refresh that stopped before it was logged is logged by the next one.
     """
-    dates = [r.metric_date for r in groups.select("metric_date").distinct().collect()]
-    return plays.current().where(F.col("metric_date").isin(dates)).join(groups, TREND_KEYS, "left_semi")
-
+    started, name = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), REFRESH_NAMES[entity]
+    known, covered = 0, -1
+    if Files(spark).names(f"{log_path}/name={name}"):
+        earlier = spark.read.parquet(f"{log_path}/name={name}")
+        known, covered = earlier.agg(F.count_distinct("refresh_id"), F.coalesce(F.max("last_batch"), F.lit(-1))).first()
+    if not store.has_base():
+        store.write_base(CLEANERS[entity](read_table(spark, raw_root, ENTITIES[entity][1]), now))
+    incremental_refresh(spark, entity, feed_path, store, checkpoint, now=now)
+    arrived = store.last_batch() > covered
+    if arrived:
+        store.merge_runs()
+    mode = "FULL" if not known or arrived and store.fold(FULL_SHARE) else "INCREMENTAL" if arrived else "NO_DATA"
+    log_refresh(spark, log_path, refresh_number(entity, known), name, mode, started, last_batch=store.last_batch(),
+                row_count=store.current().count() if count_rows else None)
 
-def live_trends(spark: SparkSession, feed_path: str, metrics_store: KeyedStore, trends_store: KeyedStore,
-                checkpoint: str, max_files_per_trigger: int | None = None, now: dt.datetime = NOW) -> None:
-    """Keep per-day, platform and region play trends current while play changes stream in.
-
-    Each batch applies its plays to ``metrics_store`` (deletes included),
-    finds every trend group an affected play belonged to or now belongs to,
-    and recomputes exactly those groups from the current plays; groups left
-    empty get a deletion marker. Recomputing whole groups (rather than
-    adding deltas) keeps distinct song counts exact, and the result does not
-    depend on batch boundaries or replays. The groups that changed plays used
-    to belong to are looked up by id, in four columns of the play table.
-    """
-    key = "metric_id"
-    checkpoint_root(spark)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = cleaned_changes(batch, "streaming_metrics", inserts_only=False, now=now)
-        keys = changes.select(key).distinct()
-        old_rows = metrics_store.base().join(keys, key, "left_semi").select(*TREND_KEYS)
-        prior = metrics_store.changes()
-        if prior is not None:
-            old_rows = old_rows.unionByName(
-                prior.filter(~F.col(DELETED)).join(keys, key, "left_semi").select(*TREND_KEYS)
-            )
-        new_rows = changes.filter(~F.col(DELETED)).select(*TREND_KEYS)
-        affected = old_rows.unionByName(new_rows).distinct()
-        # Materialize before this batch's folder is (re)written: a replayed batch replaces files
-        # that the lazy plan would otherwise still list.
-        affected = affected.checkpoint(eager=True)
-        metrics_store.write_changes(changes, batch_id)
-        fresh = streaming_trends(plays_of_groups(metrics_store, affected))
-        marked = affected.join(fresh, TREND_KEYS, "left").select(
-            *TREND_KEYS,
-            *[c for c in fresh.columns if c not in TREND_KEYS],
-            F.lit(batch_id).cast("bigint").alias(SEQ),
-            F.col("songs_streamed").isNull().alias(DELETED),
-        )
-        trends_store.write_changes(marked, batch_id)
-
-    run_available(feed_stream(spark, feed_path, "metric_changes", max_files_per_trigger), apply, checkpoint)
+def read_refresh_log(spark: SparkSession, log_path: str) -> DataFrame:
+    return spark.read.parquet(log_path).select(*TABLES["refresh_log"].fieldNames())

@@ -12,7 +12,8 @@ shared checkpoint directory (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,18 @@ from encore.operators import quality as qa
 from encore.plans import catalog as cat
 from encore.plans import marts
 from encore.session import scratch_folder
+from encore.sources.files import Files
 from encore.sources.quarantine import load_with_quarantine
 from encore.sources.schemas import ENTITIES, TABLES
-from encore.sources.staging import STG_PARTITIONING, append_with_defaults, bulk_load_staging, new_artist_announcements
+from encore.sources.staging import append_with_defaults, bulk_load_staging, new_artist_announcements
 from encore.sources.generate import generate_catalog
 from encore.sources.tables import read_table, table_path, write_table
 from encore.streaming import incremental as inc
 from encore.streaming.changes import apply_feed, table_changes, upsert_inserts
+from encore.streaming.journal import StepJournal
 from encore.streaming.ledger import NightLedger
 from encore.streaming.store import KeyedStore
+from encore.streaming.trends import LiveTrends
 
 
 class Workspace:
@@ -99,9 +103,9 @@ def consume_feed(spark: SparkSession, root: str, ws: Workspace, entity: str, max
     ``feeds`` is the folder of the change feeds, if they don't lie beside the RAW tables.
     """
     store = inc.staging_store(spark, ws.path("warehouse"), entity)
-    _, raw, stg, feed = ENTITIES[entity]
+    _, raw, _, feed = ENTITIES[entity]
     if not store.has_base():
-        store.write_base(cl.CLEANERS[entity](read_table(spark, root, raw)), STG_PARTITIONING.get(stg))
+        store.write_base(cl.CLEANERS[entity](read_table(spark, root, raw)))
     inc.incremental_clean(spark, entity, table_path(feeds or root, feed), store, ws.path("checkpoints", feed),
                           max_files_per_trigger, received=received)
     return store
@@ -127,18 +131,26 @@ def incremental_clean_metrics_job(spark: SparkSession, root: str, state: str | N
     return incremental_clean_job(spark, root, "streaming_metrics", state)
 
 
-def refresh_derived_job(spark: SparkSession, root: str, entity: str, ws: Workspace | None = None) -> DataFrame:
+def refresh_derived_job(spark: SparkSession, root: str, entity: str, ws: Workspace | None = None, feeds: str | None = None,
+                        count_rows: bool = False) -> DataFrame:
     """Derived table = cleaned RAW, then the feed streamed in with deletes applied."""
     ws = ws or Workspace(spark, f"derived-{entity}")
-    _, raw, stg, feed = ENTITIES[entity]
+    _, _, stg, feed = ENTITIES[entity]
     store = inc.derived_store(spark, ws.path(f"{stg}_dt"), entity)
-    if not store.has_base():
-        store.write_base(cl.CLEANERS[entity](read_table(spark, root, raw)))
-    inc.incremental_refresh(spark, entity, table_path(root, feed), store, ws.path("checkpoints", f"{stg}_dt"),
-                            log_path=ws.path("refresh_log"))
+    inc.refresh_derived_table(spark, entity, root, table_path(feeds or root, feed), store, ws.path("checkpoints", f"{stg}_dt"),
+                              ws.path("refresh_log"), count_rows=count_rows)
     return store.current()
 
 
+def refresh_all_derived_job(spark: SparkSession, root: str, state: str | None = None, feeds: str | None = None) -> DataFrame:
+    """Refresh the four derived tables; return the log of all runs that ``state`` has seen, a row per run and table."""
+    ws = Workspace(spark, "derived", state)
+    for entity in ENTITIES:
+        refresh_derived_job(spark, root, entity, ws, feeds, count_rows=True)
+    run = (1 + F.floor(F.col("refresh_id") / len(ENTITIES))).cast("int")
+    return spark.read.parquet(ws.path("refresh_log")).select(run.alias("run"), "name", "refresh_mode", "state", "row_count")
+
+
 def refresh_derived_artists_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     return refresh_derived_job(spark, root, "artists", Workspace(spark, "derived-artists", state))
 
@@ -165,14 +177,8 @@ def streaming_trends_live_job(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None, state: str | None = None
 ) -> DataFrame:
     ws = Workspace(spark, "live-trends", state)
-    metrics = inc.derived_store(spark, ws.path("stg_streaming_metrics_dt"), "streaming_metrics")
-    if not metrics.has_base():
-        metrics.write_base(cl.clean_metrics(read_table(spark, root, "raw_streaming_metrics")), partition_by=["metric_date"])
-    trends = KeyedStore(spark, ws.path("streaming_trends"), inc.TREND_KEYS)
-    if not trends.has_base():
-        trends.write_base(cat.streaming_trends(metrics.base()))
-    inc.live_trends(spark, table_path(root, "metric_changes"), metrics, trends, ws.path("checkpoints", "trends"),
-                    max_files_per_trigger)
+    trends = LiveTrends(spark, ws.path("trends"), cl.clean_metrics(read_table(spark, root, "raw_streaming_metrics")))
+    trends.follow(table_path(root, "metric_changes"), ws.path("checkpoints", "trends"), max_files_per_trigger)
     return trends.current()
 
 
@@ -205,7 +211,7 @@ def reconcile_samples_job(spark: SparkSession, root: str, k: int = 5) -> DataFra
 def quality_history_of(spark: SparkSession, root: str, ws: Workspace) -> str:
     """The path of the workspace's quality history, which starts as the given one."""
     history = ws.path("quality_history")
-    if not KeyedStore(spark, history, "metric_name", base_path=history).has_base():
+    if not Files(spark).complete(history):
         read_table(spark, root, "quality_history").write.mode("overwrite").parquet(history)
     return history
 
@@ -223,33 +229,42 @@ def quality_monitoring_run_job(spark: SparkSession, root: str, now: dt.datetime
 def nightly_refresh_job(spark: SparkSession, root: str, now: dt.datetime = NOW, state: str | None = None) -> DataFrame:
     """The daily run: feeds into STG (parents first), catalog and dashboard tables rebuilt, quality recorded.
 
-    With ``state``, a night on which no feed brought changes writes nothing but its quality measurements.
+    With ``state``, a journal keeps which change batches each report has seen.
+    A report is built again only if a table it reads has changed since, and a
+    run that stopped at any step is completed by the next one.
     """
-    ws, stores, changed = Workspace(spark, "nightly", state), {}, False
-    for entity in ("artists", "albums", "songs", "streaming_metrics"):
-        before = inc.staging_store(spark, ws.path("warehouse"), entity)
-        had, known = before.has_base(), before.n_batches()
-        stores[entity] = consume_feed(spark, root, ws, entity)
-        changed |= not had or stores[entity].n_batches() > known
-    artists, albums, songs, metrics = (s.current() for s in stores.values())
-    if changed:
-        reports = {
-            "catalog_rollup": cat.catalog_rollup(artists, albums, songs, metrics),
-            "artist_performance": cat.artist_performance(artists, albums, songs, metrics),
-            "streaming_trends": cat.streaming_trends(metrics),
-            "catalog_health": cat.catalog_health(artists, albums, songs),
-            "contract_alerts": cat.contract_alerts(artists),
-            "quality_scorecard": qa.quality_scorecard(artists, songs, metrics, now),
-        }
-        for name, report in reports.items():
-            report.write.mode("overwrite").parquet(ws.path("reports", name))
+    ws = Workspace(spark, "nightly", state)
+    journal = StepJournal(spark, ws.path("journal"))
+    stores = {entity: consume_feed(spark, root, ws, entity) for entity in ENTITIES}
+    tables = {entity: store.current() for entity, store in stores.items()}
+    everything = tuple(ENTITIES)
+    reports = {
+        "catalog_rollup": (everything, cat.catalog_rollup),
+        "artist_performance": (everything, cat.artist_performance),
+        "streaming_trends": (("streaming_metrics",), cat.streaming_trends),
+        "catalog_health": (("artists", "albums", "songs"), cat.catalog_health),
+        "contract_alerts": (("artists",), cat.contract_alerts),
+        "quality_scorecard": (("artists", "songs", "streaming_metrics"), partial(qa.quality_scorecard, now=now)),
+    }
+    seen = {entity: store.last_batch() for entity, store in stores.items()}
+    for name, (reads, build) in reports.items():
+        report = build(*(tables[entity] for entity in reads))
+        journal.run(name, {entity: seen[entity] for entity in reads}, report.write.mode("overwrite").option("path", ws.path("reports", name)).save)
+    journal.run("upkeep", seen, lambda: keep_up(stores.values()))
     loaded = upsert_inserts(read_table(spark, root, "raw_artists"), read_table(spark, root, "artist_changes"), "artist_id")
-    qa.quality_monitoring_run(spark, loaded, artists, songs, quality_history_of(spark, root, ws), now)
+    qa.quality_monitoring_run(spark, loaded, tables["artists"], tables["songs"], quality_history_of(spark, root, ws), now)
     parts = [table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(ENTITIES[e][2]).alias("table_name"), "row_count")
-             for e, table in zip(stores, (artists, albums, songs, metrics))]
+             for e, table in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
+def keep_up(stores: Iterable[KeyedStore], share: float = 0.1) -> None:
+    """Keep tables cheap to read after any number of nights: merge their changes, and fold them in once a share of the table has changed."""
+    for store in stores:
+        store.merge_runs()
+        store.fold(share)
+
+
 def nightly_clean_job(spark: SparkSession, root: str, state: str | None = None, feeds: str | None = None) -> DataFrame:
     """One night's clean: upsert what the feeds brought since the last night, parents first, and log it.
 
@@ -258,15 +273,29 @@ def nightly_clean_job(spark: SparkSession, root: str, state: str | None = None,
     """
     ws = Workspace(spark, "nightly-clean", state)
     ledger = NightLedger(spark, ws.path("ledger"))
-    entries = []
+    stores, entries = [], []
     for entity, (_, _, stg, feed) in ENTITIES.items():
         received = ws.path("received", feed)
-        store = consume_feed(spark, root, ws, entity, feeds=feeds, received=received)
-        entries.append(ledger.entry(stg, store, received))
+        stores.append(consume_feed(spark, root, ws, entity, feeds=feeds, received=received))
+        entries.append(ledger.entry(stg, stores[-1], received))
     ledger.append(entries)
+    keep_up(stores)
     return ledger.nights()
 
 
+def fold_staging_job(spark: SparkSession, root: str, state: str, feeds: str | None = None) -> DataFrame:
+    """Fold all changes of earlier nights into the STG tables themselves, and report each table as read after that."""
+    ws, parts = Workspace(spark, "fold", state), []
+    for entity, (key, _, stg, _) in ENTITIES.items():
+        store = consume_feed(spark, root, ws, entity, feeds=feeds)
+        store.fold()
+        rows = store.current().agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("id_count"))
+        sequence = store.sequence()
+        changed = sequence.count() if sequence is not None else 0
+        parts.append(rows.select(F.lit(stg).alias("table_name"), "row_count", "id_count", F.lit(changed).cast("bigint").alias("ids_changed")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- name correction -------------------------------------------------------------------------
 
 def correct_names_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.files import Files
 from encore.streaming.store import SEQ, KeyedStore
 
 
@@ -20,7 +21,7 @@ class NightLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.night, self.covered = 1, {}
-        if KeyedStore(spark, self.path, "table_name", base_path=f"{self.path}/night=1").has_base():
+        if Files(spark).complete(f"{self.path}/night=1"):
             tables = spark.read.parquet(self.path).groupBy("table_name").agg(F.max("night").alias("night"), F.max("last_batch").alias("last_batch"))
             last = tables.collect()
             self.night = 1 + max(r.night for r in last)
@@ -30,14 +31,16 @@ class NightLedger:
         """The row of a table whose batches left their changes in ``store`` and their sequence numbers in ``received``."""
         since, columns = self.covered.get(table, -1), ("changes_consumed", "ids_changed", "last_batch")
         found = self.spark.range(1).select(*(F.lit(n).cast("bigint").alias(c) for c, n in zip(columns, (0, 0, since))))
-        if store.n_batches():
-            new = F.col("batch") > since
-            seqs = self.spark.read.parquet(received).where(new).agg(
-                F.count_distinct("seq").alias("changes_consumed"), F.coalesce(F.max("batch"), F.lit(since)).cast("bigint").alias("last_batch")
-            )
-            latest = store.changes().groupBy(*store.keys).agg(F.max(F.when(new, F.col(SEQ))).alias("new"), F.max(F.when(~new, F.col(SEQ))).alias("old"))
-            changed = latest.agg(F.count_if(F.col("new").isNotNull() & F.coalesce(F.col("new") > F.col("old"), F.lit(True))).alias("ids_changed"))
-            found = seqs.crossJoin(changed).select(*columns)  # one row each
+        new = store.sequence(since=since + 1)
+        if new is not None:
+            batches = [f"{received}/batch={b.first}" for b in store.batches() if b.first > since]
+            seqs = self.spark.read.parquet(*batches).agg(F.count_distinct("seq").alias("changes_consumed"))
+            earlier = store.sequence(before=since + 1)
+            if earlier is not None:
+                late = new.withColumnRenamed(SEQ, "_new").join(earlier, store.keys).where(F.col(SEQ) >= F.col("_new"))
+                new = new.join(late.select(*store.keys), store.keys, "left_anti")
+            changed = new.agg(F.count("*").alias("ids_changed"))
+            found = seqs.crossJoin(changed).withColumn("last_batch", F.lit(store.last_batch()).cast("bigint"))  # one row each
         rows = store.current().agg(F.count("*").alias("row_count"))
         return found.crossJoin(rows).select(F.lit(table).alias("table_name"), "changes_consumed", "ids_changed", "row_count", "last_batch")
 

@@ -1,6 +1,7 @@
 """Published views, unified artists, latest loads and the folders that live trends read, with expected values written by hand."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import types as T
 
@@ -53,15 +54,16 @@ def test_artists_under_several_ids_are_reported_once(spark):
     assert got == {3: (2, 2, 9), 7: (1, 1, None), 8: (1, 0, None), 9: (1, 0, None)}
 
 
-def test_live_trends_read_only_the_dates_that_changed(spark, sf001, tmp_path):
-    store = inc.derived_store(spark, str(tmp_path / "plays"), "streaming_metrics")
-    store.write_base(clean_metrics(read_table(spark, sf001, "raw_streaming_metrics")), partition_by=["metric_date"])
-    store.write_changes(inc.cleaned_changes(read_table(spark, sf001, "metric_changes"), "streaming_metrics", inserts_only=False), 0)
-    groups = store.base().where("metric_date = DATE'2025-10-05'").select(*inc.TREND_KEYS).distinct()
-    plays = inc.plays_of_groups(store, groups)
-    assert plays.count() == store.current().where("metric_date = DATE'2025-10-05'").join(groups, inc.TREND_KEYS, "left_semi").count() > 0
-    scan = plays._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(metric_date" in scan and "2025-10-05" in scan
+def test_changed_plays_are_found_without_reading_the_table(spark, sf001, tmp_path):
+    plays = clean_metrics(read_table(spark, sf001, "raw_streaming_metrics"))
+    store = inc.derived_store(spark, str(tmp_path / "plays"), "streaming_metrics", buckets=50)
+    store.write_base(plays)
+    some = plays.select("metric_id").distinct().orderBy("metric_id").limit(3)
+    found = store.rows_of(some)
+    assert same_rows(found.collect(), plays.join(some, "metric_id").select(*found.columns).collect())
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    buckets = re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ (?:IN \(([\d,]+)\)|= (\d+))", scan)
+    assert buckets and len((buckets[1] or buckets[2]).split(",")) <= 3
 
 
 def test_enriched_songs_keep_every_load(spark):

@@ -20,7 +20,10 @@ from tests.helpers import same_rows
 def catalog(spark, sf001, tmp_path):
     """A copy of the tables whose artist feed is a folder with half of the changes so far."""
     root = tmp_path / "catalog"
-    shutil.copytree(sf001, root, ignore=shutil.ignore_patterns("artist_changes*"))
+    root.mkdir()
+    for table in os.listdir(sf001):  # the copies get modes of their own, as the originals may be read-only
+        if not table.startswith("artist_changes"):
+            shutil.copyfile(f"{sf001}/{table}", root / table)
     feed = read_table(spark, sf001, "artist_changes")
     feed.where("seq % 2 = 0").coalesce(1).write.parquet(str(root / "artist_changes.parquet"))
     return str(root), feed.where("seq % 2 = 1")

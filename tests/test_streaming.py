@@ -14,6 +14,7 @@ from encore.sources.tables import read_table, table_path
 from encore.streaming import incremental as inc
 from encore.streaming.changes import apply_feed, table_changes, upsert_inserts
 from encore.streaming.store import KeyedStore
+from encore.streaming.trends import LiveTrends
 from tests.helpers import same_rows
 
 
@@ -115,13 +116,14 @@ def test_live_trends_equal_trends_of_current_plays(spark, sf01):
     raw = read_table(spark, sf01, "raw_streaming_metrics")
     feed = read_table(spark, sf01, "metric_changes")
     work = tempfile.mkdtemp(prefix="live-")
-    metrics = inc.derived_store(spark, f"{work}/m", "streaming_metrics")
-    metrics.write_base(clean_metrics(raw), partition_by=["metric_date"])
-    trends = KeyedStore(spark, f"{work}/t", inc.TREND_KEYS)
-    trends.write_base(streaming_trends(metrics.base()))
-    inc.live_trends(spark, split_feed(spark, feed, 3), metrics, trends, f"{work}/ck", max_files_per_trigger=1)
-    expected = streaming_trends(clean_metrics(apply_feed(raw, feed, "metric_id")))
-    assert same_rows(trends.current().collect(), expected.collect())
+    trends = LiveTrends(spark, f"{work}/trends", clean_metrics(raw))
+    trends.follow(split_feed(spark, feed, 3), f"{work}/ck", max_files_per_trigger=1)
+    expected = streaming_trends(clean_metrics(apply_feed(raw, feed, "metric_id"))).collect()
+    assert same_rows(trends.current().collect(), expected)
+    # A batch that runs once more after a failure adds nothing twice.
+    trends.apply(feed, trends.plays.last_batch() + 1)
+    trends.apply(feed, trends.plays.last_batch())
+    assert same_rows(trends.current().collect(), expected)
 
 
 def test_table_changes_round_trip(spark, sf01):
