@@ -33,8 +33,10 @@ from encore.sources.generate import generate_catalog
 from encore.sources.tables import read_table, table_path, write_table
 from encore.streaming import incremental as inc
 from encore.streaming.changes import apply_feed, table_changes, upsert_inserts
+from encore.streaming.history import ArtistHistory
 from encore.streaming.journal import StepJournal
 from encore.streaming.ledger import NightLedger
+from encore.streaming.migration import ServedBuild, differing_ids
 from encore.streaming.store import KeyedStore
 from encore.streaming.trends import LiveTrends
 
@@ -206,6 +208,36 @@ def reconcile_samples_job(spark: SparkSession, root: str, k: int = 5) -> DataFra
     return first_old.unionByName(first_new)
 
 
+def staging_builds(spark: SparkSession, root: str, ws: Workspace) -> ServedBuild:
+    """The staging tables as the upserts keep them, and as the refreshes do."""
+    old = {stg: consume_feed(spark, root, ws, entity).current() for entity, (_, _, stg, _) in ENTITIES.items()}
+    new = {stg: refresh_derived_job(spark, root, entity, ws) for entity, (_, _, stg, _) in ENTITIES.items()}
+    return ServedBuild(spark, ws.path("serving"), {"upserts": old, "refreshes": new})
+
+
+def staging_migration_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Build the staging tables anew beside the present ones, list every id that differs, and switch their names over.
+
+    ``staging_builds(...).serve("upserts")`` goes back.
+    """
+    ws = Workspace(spark, "migration", state)
+    builds, parts = staging_builds(spark, root, ws), []
+    for key, _, stg, _ in ENTITIES.values():
+        old, new = (builds.builds[b][stg] for b in ("upserts", "refreshes"))
+        parts.append(differing_ids(old, new, key).select(F.lit(stg).alias("table_name"), "row_id", "old_rows", "new_rows"))
+    found = spark.read.parquet(write_table(reduce(DataFrame.unionByName, parts), ws.path("reports"), "migration_differences"))
+    builds.serve("refreshes")
+    return found
+
+
+def artist_history_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """All versions of all artists, after the changes available now."""
+    ws = Workspace(spark, "artist-history", state)
+    history = ArtistHistory(spark, ws.path("artist_history"), read_table(spark, root, "raw_artists"))
+    history.follow(table_path(root, "artist_changes"), ws.path("checkpoints", "artist_history"))
+    return history.versions()
+
+
 # --- quality ------------------------------------------------------------------------------
 
 def quality_history_of(spark: SparkSession, root: str, ws: Workspace) -> str:
@@ -283,6 +315,13 @@ def nightly_clean_job(spark: SparkSession, root: str, state: str | None = None,
     return ledger.nights()
 
 
+def upsert_night_job(spark: SparkSession, root: str, state: str, feeds: str | None = None) -> None:
+    """One night's upserts into the STG tables, parents first, whose changes stay beside the tables."""
+    ws = Workspace(spark, "upserts", state)
+    for entity in ENTITIES:
+        consume_feed(spark, root, ws, entity, feeds=feeds).merge_runs()
+
+
 def fold_staging_job(spark: SparkSession, root: str, state: str, feeds: str | None = None) -> DataFrame:
     """Fold all changes of earlier nights into the STG tables themselves, and report each table as read after that."""
     ws, parts = Workspace(spark, "fold", state), []

@@ -55,17 +55,19 @@ class Run(NamedTuple):
 
 
 class KeyedStore:
-    """``buckets`` lays snapshots out by a hash of the key, so that ``rows_of`` opens only the folders of the keys it is asked for."""
+    """``buckets`` lays snapshots out by a hash of the key, or of its columns ``bucket_by``, so that ``rows_of`` opens
+    only the folders of the keys it is asked for."""
 
     def __init__(self, spark: SparkSession, path: str, key: str | list[str], columns: list[str] | None = None,
                  base_path: str | None = None, schema: StructType | None = None, partition_by: list[str] | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, bucket_by: list[str] | None = None):
         self.spark = spark
         self.files = Files(spark)
         self.path = path.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
         self.partition_by = partition_by
         self.buckets = buckets
+        self.bucket_by = bucket_by or self.keys
         self._columns = columns
         self._first_base = base_path or f"{self.path}/base"
         self._schema = schema
@@ -127,7 +129,7 @@ class KeyedStore:
         write_partitioned(rows, path, partition_by)
 
     def _bucket(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(count)).cast("int")
 
     def write_base(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write the first snapshot (the initial load), or replace it in a store without changes."""
@@ -239,6 +241,7 @@ class KeyedStore:
         """
         base, latest = self.spark.read.parquet(self.base_path), self.latest_changes(before)
         if self.buckets:
+            # Written with a number of buckets that may have changed since.
             count = int(next(n for n in self.files.names(self.base_path) if n.startswith(BUCKETS)).split("=")[1])
             folders = {BUCKET: self._bucket(count)}
         else:

@@ -54,18 +54,15 @@ class LiveTrends:
 
     def __init__(self, spark: SparkSession, path: str, plays: DataFrame):
         self.spark = spark
-        store = lambda name, keys, by=None: KeyedStore(spark, f"{path}/{name}", keys, partition_by=by)
         self.plays = derived_store(spark, f"{path}/plays", "streaming_metrics", buckets=1)
-        self.songs = store("songs", SONG_KEYS, ["metric_date"])
-        self.groups = store("groups", TREND_KEYS)
-        if not self.plays.has_base():
-            self.plays.buckets = 1 + plays.count() // PLAYS_PER_BUCKET
-            self.plays.write_base(plays)
-        if not self.songs.has_base():
-            self.songs.write_base(_added([_measured(self.plays.base())], SONG_KEYS).select(*SONG_KEYS, "plays"))
+        self.songs = KeyedStore(spark, f"{path}/songs", SONG_KEYS, [*SONG_KEYS, "plays"], buckets=1, bucket_by=["metric_date"])
+        self.groups = KeyedStore(spark, f"{path}/groups", TREND_KEYS)
         if not self.groups.has_base():
-            per_song = _added([_measured(self.plays.base())], SONG_KEYS)
-            self.groups.write_base(_added([per_song.withColumn("songs", F.col("song_id").isNotNull().cast("long"))], TREND_KEYS))
+            self.plays.buckets = self.songs.buckets = 1 + plays.count() // PLAYS_PER_BUCKET
+            self.plays.write_base(plays)
+            self.songs.write_base(_added([_measured(self.plays.base())], SONG_KEYS))
+            one = F.col("song_id").isNotNull().cast("long")
+            self.groups.write_base(_added([self.songs.base().withColumn("songs", one)], TREND_KEYS))
 
     def apply(self, batch: DataFrame, batch_id: int, now: dt.datetime = NOW) -> None:
         """Apply one batch of play changes. All it reads is as of before the batch, so a replay writes the same."""
