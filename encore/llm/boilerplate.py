@@ -9,12 +9,13 @@ from encore.llm.common import ascii_words, free_name, saved, small
 
 # White space within a line, other than a single space.
 _SPACE = r"[\x00-\x09\x0B-\x1F\x{00A0}][\x00-\x09\x0B-\x20\x{00A0}]*|\x20[\x00-\x09\x0B-\x20\x{00A0}]+"
-# Elements whose content isn't shown, comments, and tags that end a line.
-_HIDDEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>"
-_LINE_ENDS = r"(?i)<(/?(p|div|li|ul|ol|h[1-6]|tr|table|nav|footer|header|article|section|title|pre|blockquote)|br|hr)\b[^>]*>"
+# Elements whose content isn't shown, comments, and tags that end a line. As in browsers, what is never closed hides the rest.
+# These patterns take linear time on any page: none scans the same characters from more than one start.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|noscript)\b.*?(?:</\1\s*+>|\z)"
+_LINE_ENDS = r"(?i)<(/?(p|div|li|ul|ol|h[1-6]|tr|table|nav|footer|header|article|section|title|pre|blockquote)|br|hr)\b[^<>]*+>"
+_AROUND_BREAKS = r"(?<![\x20\t])[\x20\t]*+\n\s*+"
 
-CLEAR_RATIO = 0.1  # of a host's pages: a line on more of them is boilerplate, however few pages the host has
-REPEATED_PAGES = 3
+CONTEXT_LINES = 3
 
 
 def host_of(url: Column) -> Column:
@@ -25,10 +26,10 @@ def host_of(url: Column) -> Column:
 def visible_lines(html: Column) -> Column:
     """The text of a page, one line per block element."""
     text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), r"[\r\n]+", " ")
-    text = F.regexp_replace(F.regexp_replace(text, _LINE_ENDS, "\n"), r"<[^>]*>", "")
+    text = F.regexp_replace(F.regexp_replace(text, _LINE_ENDS, "\n"), r"<[^<>]*+>", "")
     for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(text, r"[\x20\t]*\n\s*", "\n"), F.lit(" \n"))
+    return F.trim(F.regexp_replace(text, _AROUND_BREAKS, "\n"), F.lit(" \n"))
 
 
 def _line_keys(text: Column) -> Column:
@@ -43,6 +44,17 @@ def _lines_without(text: Column, keys: Column) -> Column:
     return F.filter(passes, lambda line: line.isNotNull())
 
 
+def _longest_lines(text: Column, n: int) -> Column:
+    """Numbers for the ``n`` longest lines of a text, longest first."""
+    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(F.length(line).alias("length"), F.xxhash64(line).alias("line")))
+    return F.slice(F.sort_array(lines, asc=False), 1, n)["line"]
+
+
+def longest_line(text: Column) -> Column:
+    """A number that near copies of a text share, but not texts with nothing but a few usual lines in common."""
+    return F.get(_longest_lines(text, 1), F.lit(0))
+
+
 def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int, group: str | None = None) -> DataFrame:
     """(``host``, ``lines``): hashes of the lines that ``drop_boilerplate_lines`` takes for boilerplate of a host.
 
@@ -57,10 +69,9 @@ def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, m
     pages = pages.drop("text")
     if group:
         lines, pages = lines.distinct(), pages.distinct()
-    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min(min_pages, REPEATED_PAGES))
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    often = (F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("pages"))
-    common = frequent.join(totals, "host").where(often | (F.col("n") > max(max_ratio, CLEAR_RATIO) * F.col("pages")))
+    common = frequent.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
@@ -68,16 +79,14 @@ def drop_boilerplate_lines(
     pages: DataFrame,
     host: str,
     text: str,
-    max_ratio: float = 0.02,
-    min_pages: int = 10,
+    max_ratio: float = 0.1,
+    min_pages: int = 3,
     dropped: str | None = None,
     group: str | None = None,
 ) -> DataFrame:
     """``pages`` with the lines removed from ``text`` that more than ``max_ratio`` of their host's pages contain.
 
-    A share of up to ``CLEAR_RATIO`` counts from ``min_pages`` pages on, as
-    a few copies of a page reach it on a small host; a larger one counts on
-    a host of any size, once ``REPEATED_PAGES`` pages have the line.
+    The ratio is the same for hosts of any size, but on fewer than ``min_pages`` pages no line counts as repeated.
 
     A page that would lose all its lines stays as it is: it is a copy of
     others as a whole, which is for near-duplicate removal to judge. Pages
@@ -98,28 +107,31 @@ def drop_boilerplate_lines(
     return marked.select(*(c.alias(n) for n, c in columns.items()))
 
 
-def drop_repeated_passages(documents: DataFrame, text: str, group: str, first: str, id_col: str, min_words: int = 51) -> DataFrame:
-    """``documents`` in which each line of ``min_words`` words or more stands in one group of near copies only.
+def drop_repeated_passages(documents: DataFrame, text: str, id_col: str, min_words: int = 51) -> DataFrame:
+    """``documents`` in which each line of ``min_words`` words or more stands in one document and its near copies only.
 
-    ``group`` and ``first`` name columns as ``with_groups`` adds them. Of the
-    groups that hold a passage, one whose first document has it keeps it, the
-    one with the smallest id. All members of a group keep or lose a passage
-    alike, so they stay near copies. A document is left out if nothing but
-    passages kept elsewhere is in it.
+    Of the documents that hold a passage, the one with the smallest id keeps
+    it, and so do those that also share one of its ``CONTEXT_LINES`` longest
+    other lines: they are near copies as a whole, which is for near-duplicate removal to
+    judge. A document is left out if nothing but passages kept elsewhere is in it.
+    ``documents`` is read twice, so it should come from a table.
     """
-    documents = saved(documents)
     split = F.split(text, "\n")
     # Counting words is slow, and n words take 2 n - 1 characters at least.
     long = lambda line: F.when(F.length(line) >= 2 * min_words - 1, ascii_words(line) >= min_words).otherwise(False)
-    passages = F.array_distinct(_line_keys(F.array_join(F.filter(split, long), "\n")))
-    rank = F.struct((~F.col(first)).alias("later"), F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(group).alias("group"))
-    held = saved(documents.select(rank.alias("rank"), F.explode(passages).alias("line")).where("line IS NOT NULL"))
-    in_group = F.col("rank.group")
-    spread = held.groupBy("line").agg(F.min(in_group).alias("low"), F.max(in_group).alias("high"), F.min("rank").alias("keeper"))
-    repeated = saved(spread.where("low < high").select("line", F.col("keeper.group").alias("keeper")))
-    surplus = held.join(small(repeated), "line").where(in_group != F.col("keeper")).groupBy(in_group.alias("group")).agg(F.collect_set("line"))
+    passages = F.transform(F.array_distinct(F.filter(split, long)), lambda line: F.struct(F.get(_line_keys(line), F.lit(0)).alias("key"), F.xxhash64(line).alias("line")))
+    page = F.xxhash64(id_col, text)
+    held = documents.select(page.alias("page"), F.col(id_col).alias("id"), _longest_lines(F.col(text), CONTEXT_LINES + 1).alias("longest"), F.explode(passages).alias("passage"))
+    others = F.slice(F.array_remove("longest", F.col("passage.line")), 1, CONTEXT_LINES)
+    # Texts without another line are copies of one another.
+    held = saved(held.select("page", "id", F.col("passage.key").alias("line"), F.when(F.size(others) > 0, others).otherwise(F.array(F.lit(0).cast("long"))).alias("context")))
+    keeper = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "page", "context"))
+    spread = held.groupBy("line").agg(F.min("page").alias("low"), F.max("page").alias("high"), keeper.alias("keeper")).where("low < high")
+    repeated = saved(spread.select("line", F.col("keeper.page").alias("keeper"), F.col("keeper.context").alias("kept_with")))
+    surplus = held.join(small(repeated), "line").where((F.col("page") != F.col("keeper")) & ~F.arrays_overlap("context", "kept_with"))
     member, lines, kept = (free_name(documents, n) for n in ("_member", "_lines", "_kept"))
-    marked = documents.join(small(saved(surplus.toDF(member, lines))), F.col(group) == F.col(member), "left")
+    surplus = saved(surplus.groupBy("page").agg(F.collect_set("line")).toDF(member, lines))
+    marked = documents.join(small(surplus), page == F.col(member), "left")
     marked = marked.withColumn(kept, F.when(F.col(lines).isNotNull(), _lines_without(F.col(text), F.col(lines))))
     marked = marked.where(F.col(kept).isNull() | (F.size(kept) == F.size(split)) | F.exists(kept, lambda line: F.trim(line) != ""))
     columns = {c: F.col(c) for c in documents.columns} | {text: F.coalesce(F.array_join(kept, "\n"), F.col(text))}

@@ -1,6 +1,7 @@
 """Operators on documents against brute force, on small rows with nulls, empty and repeated texts."""
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -92,6 +93,20 @@ def test_boilerplate_of_small_hosts(spark):
     assert sum("Said twice" in t for t in texts) == 6
 
 
+def test_one_ratio_for_hosts_of_any_size(spark):
+    rows = [(i, f"host of {n}", f"only {i}" + "\nOn a twentieth" * (i % 20 == 0) + "\nOn a fifth" * (i % 5 == 0)) for n in (60, 100, 1000) for i in range(n)]
+    texts = [r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, "id long, host string, text string"), "host", "text").collect()]
+    assert sum("twentieth" in t for t in texts) == 58 and not any("fifth" in t for t in texts)
+
+
+@pytest.mark.parametrize("part", [" ", "<!--", "<", "<script ", "<p ", "\n ", "</script "])
+def test_pages_of_one_repeated_part_take_little_time(spark, part):
+    html = f"<p>a</p>{part * (1_000_000 // len(part))}<p>b</p>"
+    started = time.monotonic()
+    lines = spark.createDataFrame([(html,)], "h string").select(visible_lines(F.col("h"))).first()[0]
+    assert lines.startswith("a") and time.monotonic() - started < 15
+
+
 def test_lines_and_host_of_a_page(spark):
     html = "<head><title>T &amp; U</title><script>x<1</script></head><p>one<b>two</b></p><!-- no --><div>three<br>four</div>"
     row = spark.createDataFrame([(html, "HTTPS://me@Www.Example.org:80/a?b")], "h string, u string").select(visible_lines(F.col("h")), host_of(F.col("u"))).first()
