@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.boilerplate import drop_boilerplate_lines, drop_repeated_passages
+from encore.llm.boilerplate import drop_boilerplate_lines, drop_repeated_passages, longest_line
 from encore.llm.common import free_name, read_documents, saved
 from encore.llm.jobs import default_ranks
 from encore.llm.mixing import repeat_documents
@@ -29,13 +29,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the lines that a source repeats in many of its documents, and with one occurrence of each long passage.
 
-    Near copies count as one document, and documents without a source as one source.
+    Documents with the same longest line count as one, so that copies don't make their own text
+    boilerplate, and documents without a source as one source.
     """
-    group, first, site = (free_name(docs, n) for n in ("_group", "_first", "_source"))
+    lead, site = free_name(docs, "_lead"), free_name(docs, "_source")
     named = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    grouped = saved(with_groups(docs, group, first).withColumn(site, named))
-    stripped = drop_boilerplate_lines(grouped, site, "text", group=group)
-    kept = drop_repeated_passages(stripped, "text", group, first, "doc_id").select(*docs.columns)
+    once = drop_repeated_passages(docs, "text", "doc_id").withColumns({lead: longest_line(F.col("text")), site: named})
+    kept = drop_boilerplate_lines(saved(once), site, "text", group=lead).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
