@@ -9,14 +9,17 @@ time making full ones fuller, until emptied sequences disappear.
 from __future__ import annotations
 
 import base64
+import os
 import zlib
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from encore.llm.common import map_columns, saved
 
@@ -32,12 +35,22 @@ def token_encoder(ranks: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its 32-bit token ids.
 
     ``ranks`` is a file of byte-level BPE ranks: a base64 token and its id per
-    line. Where a text spells out ``END_OF_TEXT``, that is one token.
+    line. Where a text spells out ``END_OF_TEXT``, that is one token. Texts with
+    more white space in a row than this encoder can split (about a million characters) go to a slower
+    one, which reads the same vocabulary from the ``.json`` file beside ``ranks``.
     """
     with open(ranks, "rb") as lines:
         tokens = {base64.b64decode(token): int(id_) for token, id_ in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: max(tokens.values()) + 1})
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    slower = cache(lambda: Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json"))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(slower().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def tokenized_pieces(documents: DataFrame, id_col: str, text_col: str, ranks: str, length: int, end_id: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from encore.llm import chat_format as chat
-from encore.llm.packing import Packer, pack_sequences
+from encore.llm.packing import pack_sequences, Packer, token_encoder
 from encore.llm.permutation_index import nearest_neighbours
 from encore.llm.personal_data import find_personal_data, redacted
 from encore.llm.toxicity import ToxicityModel, score_toxicity
@@ -36,6 +36,13 @@ def test_packed_pieces_hold_every_document_once(spark):
         assert sum(n for _, n in inside) <= 64 and [o for o, _ in inside] == [0, *np.cumsum([n for _, n in inside])[:-1]]
 
 
+@pytest.mark.skipif(not FOLDER, reason="needs vocabulary files")
+def test_endless_white_space_is_encoded_like_any_text():
+    text = f"a{' ' * 2_000_000}b <|endoftext|>"
+    reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert token_encoder(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_local_search_empties_bins_that_best_fit_leaves():
     draw = random.Random(2)
     lengths = [draw.randint(500, 1400) for _ in range(400)]
