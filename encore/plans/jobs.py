@@ -283,7 +283,7 @@ def model_enrich_job(spark: SparkSession, root: str) -> DataFrame:
         return [p.split(":", 1)[-1].strip().title() for p in prompts]
 
     raw = Staged(spark, root).raw("raw_artists").select("artist_id", "artist_name")
-    return en.model_enrich(raw, "artist_name", "Correct the spelling and capitalization of this artist name: ",
+    return en.model_enrich(raw, "artist_name", "Artist name, as a catalog entry should have it: ",
                            title_case_model, output="model_name")
 
 
