@@ -41,10 +41,14 @@ class Layout:
         return {p for p, _ in self.fields} or {f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"}
 
     def read(self, record: dict) -> list[Turn]:
+        """The record's turns; raises TypeError if a turn isn't an object, or a role or text isn't a string or null."""
         if self.fields:
-            return [(role, _at(record, path) or "") for path, role in self.fields]
+            return [(role, _text(_at(record, path))) for path, role in self.fields]
         turns = _at(record, self.turns) or []
-        return [(self.roles.get(t.get(self.role), t.get(self.role)) or "", t.get(self.text) or "") for t in turns]
+        if not all(isinstance(t, dict) for t in turns):
+            raise TypeError("a turn isn't an object")
+        roles = [_text(t.get(self.role)) for t in turns]
+        return [(self.roles.get(role, role), _text(t.get(self.text))) for role, t in zip(roles, turns)]
 
 
 LAYOUTS = (
@@ -58,6 +62,12 @@ LAYOUTS = (
 )
 
 
+def _text(value: object) -> str:
+    if value is not None and not isinstance(value, str):
+        raise TypeError("not a text")
+    return value or ""
+
+
 def _at(record: dict, path: str):
     for name in path.split("."):
         record = record.get(name) if isinstance(record, dict) else None
@@ -122,22 +132,29 @@ def format_conversations(records: DataFrame, id_col: str, record_col: str, layou
 
     ``record_col`` holds one JSON object per conversation. Fields that no
     layout uses are ignored. Records that aren't objects or have no known
-    layout are returned with nulls. Null texts and roles count as empty.
+    layout are returned with nulls, as are those with a number, list or object
+    where a layout has a text, and those nested too deeply to be read. A record with
+    the fields of several layouts has the first of these. Null texts and roles count as empty.
     Repeated rows are formatted like all others.
     """
     known = {fingerprint(x.paths()): x for x in layouts}
     used = set().union(*(x.paths() for x in layouts))
 
+    def parsed(text: str | None) -> tuple[Layout | None, list[Turn]]:
+        try:
+            record = json.loads(text or "null")
+            paths = field_paths(record) & used
+            layout = known.get(fingerprint(paths)) or next((x for x in layouts if x.paths() <= paths), None)
+            return layout, layout.read(record) if layout else []
+        except (ValueError, TypeError, RecursionError):
+            return None, []
+
     def make():
         def work(ids, texts):
             out = (ids, [], [], [])
             for text in texts:
-                try:
-                    record = json.loads(text or "null")
-                except ValueError:
-                    record = None
-                layout = known.get(fingerprint(field_paths(record) & used))
-                formatted, spans = format_turns(layout.read(record)) if layout else (None, None)
+                layout, turns = parsed(text)
+                formatted, spans = format_turns(turns) if layout else (None, None)
                 out[1].append(layout and layout.name)
                 out[2].append(formatted)
                 out[3].append(spans and [{"start": a, "end": b} for a, b in spans] or (None if spans is None else []))

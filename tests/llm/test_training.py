@@ -134,3 +134,14 @@ def test_neighbours_against_brute_force(spark):
 def test_packing_tries_stuck_sequences_again():
     lengths = [66, 22, 49, 45, 31, 45, 52, 33, 48, 26, 66, 21, 40, 39]
     assert len(set(Packer(lengths, 100).pack().tolist())) == 6
+
+
+def test_odd_chat_records_give_nulls(spark):
+    # Made up: records that no layout can read, and one with the fields of two.
+    bad = ['{"prompt": 5, "completion": "x"}', '{"messages": [{"role": "user", "content": "x"}, 7]}', '{"messages": [{"role": ["user"], "content": "x"}]}',
+           '{"prompt": {"a": 1}, "completion": "x"}', "[" * 100_000, '{"messages": ' + '[{"a": ' * 5_000 + "1" + "}]" * 5_000 + "}", "7", "", None]
+    both = '{"messages": [{"role": "user", "content": "Hi."}], "prompt": "p", "completion": "c"}'
+    got = chat.format_conversations(spark.createDataFrame(list(enumerate([both, *bad])), "id long, record string"), "id", "record").collect()
+    found = {r.id: (r.layout, r.formatted) for r in got}
+    assert found.pop(0) == ("messages", "### user: Hi.</turn>\n")
+    assert len(found) == len(bad) and set(found.values()) == {(None, None)}
