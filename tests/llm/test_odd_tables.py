@@ -13,6 +13,7 @@ from encore.llm.packing import pack_sequences
 from encore.llm.permutation_index import nearest_neighbours
 from encore.llm.personal_data import find_personal_data
 from encore.llm.quality import passing_documents, quality_cascade
+from encore.llm.repetitions import find_repetitions
 from encore.llm.shards import assign_shards
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,6 +47,7 @@ ONE_ROW_EACH = {
     "toxicity": scored,
     "shards": lambda d: assign_shards(d, "doc_id", {0: 1.0, 1: 2.0}, (2, 1.0)),
     "near duplicates": near_duplicate_groups,
+    "repetitions": find_repetitions,
     "boilerplate": lambda d: drop_boilerplate_lines(d, "source", "text", dropped="n_dropped"),
 }
 
