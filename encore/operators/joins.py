@@ -34,9 +34,12 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFram
 def left_join_few_matches(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join to a right side in which no key holds many rows, such as an aggregate or an artist's albums.
 
-    Only left-side skew matters then, which adaptive execution splits; NULL
-    keys skip the shuffle as above. One join does the work of the three above.
+    Only left-side skew matters then, which adaptive execution splits. Rows
+    with a NULL key match nothing; a second join column, from the first other
+    column (an id, as a rule), spreads them over all tasks. So one join that reads
+    each side once does the work of the three above.
     """
-    keyed = left.filter(F.col(key).isNotNull()).join(right, key, "left")
-    null_keys = _null_extend(left.filter(F.col(key).isNull()), right, key)
-    return keyed.unionByName(null_keys.select(*keyed.columns))
+    spread, other = "_spread", next((c for c in left.columns if c != key), key)
+    keyed = left.withColumn(spread, F.when(F.col(key).isNull(), F.xxhash64(other)).otherwise(0))
+    # Not a plain 0, which the optimizer would turn into a filter.
+    return keyed.join(right.withColumn(spread, F.when(F.col(key).isNotNull(), 0).cast("long")), [key, spread], "left").drop(spread)
