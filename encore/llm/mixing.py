@@ -14,29 +14,37 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import ascii_words, free_name, import_on_workers, saved
+from encore.llm.common import ascii_words, free_name, import_on_workers, saved, small
+from encore.operators.ordering import dense_index
 
-BLOCK_ROWS = 20_000
-MAX_SOURCES = 100_000
+BLOCK_ROWS = 4096
 _SETTLED = 1e-9
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], max_repeat: float) -> list[float]:
-    """Shares of ``sum(sizes)`` by weight, none above ``max_repeat`` times its size; the excess is reshared by weight."""
-    targets, left, open_ = [0.0] * len(sizes), float(sum(sizes)), set(range(len(sizes)))
-    while open_:
-        total = sum(weights[i] for i in open_)
-        share = {i: left * weights[i] / total for i in open_}
-        full = {i for i in open_ if share[i] > max_repeat * sizes[i]}
-        for i in full or open_:
-            targets[i] = float(max_repeat * sizes[i]) if full else share[i]
-        left -= sum(targets[i] for i in full)
-        open_ -= full or set(open_)
-    return targets
+def source_targets(sources: DataFrame, weights: Sequence[float], max_repeat: float) -> DataFrame:
+    """``sources`` with a ``target`` each: its share of all sizes by weight, at most ``max_repeat`` times its ``source_size``.
+
+    The ``weights`` go round by ``place``. What the bound cuts off is reshared
+    by weight, so every source below its bound gets the same size per weight,
+    the level. It rises from pass to pass until no further source reaches its
+    bound; a pass brings one row per weight to the driver.
+    """
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.pmod("place", F.lit(len(weights))) + 1).cast("int"))
+    bound = F.lit(float(max_repeat)) * F.col("source_size")
+    every = sources.agg(F.sum("source_size")).first()[0] or 0
+    level, below = 0.0, None
+    while True:
+        free = sources.where(bound >= weight * level).groupBy(weight.alias("weight"))
+        free = free.agg(F.count("*").alias("n"), F.sum("source_size").alias("size")).orderBy("weight").collect()
+        count, shares = sum(r.n for r in free), sum(r.n * r.weight for r in free)
+        if count == below or not shares:
+            return sources.withColumn("target", F.least(bound, weight * level) if count else bound)
+        below, level = count, (every - max_repeat * (every - sum(r["size"] for r in free))) / shares
 
 
 def _direction(sizes: list[float]) -> list[float]:
@@ -91,50 +99,49 @@ def mix_sources(
     share the sum of all sizes by them, each up to ``max_repeat`` times its
     own size. ``size`` counts the words of ``text`` by default; null sizes
     count as 0. The choice depends on ids, sizes and ``seed`` alone, so reruns
-    agree. Repeated rows are documents of their own. One row per source, at
-    most ``MAX_SOURCES``, passes through the driver.
+    agree. Repeated rows are documents of their own. There may be any number
+    of sources: they stay in a table, and small ones are settled many at a time.
     """
     size = ascii_words(F.col("text")) if size is None else F.coalesce(size, F.lit(0)).cast("long")
     rows = saved(documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size")))
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sources.sort(key=lambda r: (r.source is None, r.source or ""))
-    targets = capped_targets([r.source_size for r in sources], [weights[i % len(weights)] for i in range(len(sources))], max_repeat)
-    plan = [(i, r.source, r.source_size, r.n, t) for i, (r, t) in enumerate(zip(sources, targets))]
-    spark = documents.sparkSession
-    import_on_workers(spark)
-    kind = rows.schema["source"].dataType.simpleString()
-    table = spark.createDataFrame(plan, f"place long, name {kind}, source_size long, n long, target double")
+    import_on_workers(documents.sparkSession)
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sources = saved(dense_index(sources, [F.col("source").isNull(), "source"], name="place"))
+    named = source_targets(sources, weights, max_repeat).withColumnRenamed("source", "name")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + _SETTLED)
-    units = (
-        rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
+    open_ = (
+        rows.join(small(named), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("whole", whole)
         .withColumn("chance", F.greatest(F.lit(0.0), rate - whole))
         .withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
         .drop("name", "n", "source")
     )
 
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["size", "doc_id"], ignore_index=True)
-        draw = random.Random(f"{seed} {turn} {block['place'].iloc[0]} {block['block'].iloc[0]}")
-        block["chance"] = flight(block["size"].tolist(), block["chance"].tolist(), draw, bool(block["blocks"].iloc[0] == 1))
-        return block
+    def settle(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values(["place", "block", "size", "doc_id"], ignore_index=True)
+        starts = np.flatnonzero((cell[["place", "block"]].diff() != 0).any(axis=1))
+        sizes, chances, settled = cell["size"].tolist(), cell["chance"].tolist(), []
+        for start, end in zip(starts, [*starts[1:], len(cell)]):
+            place, block, blocks = (int(cell[c].iat[start]) for c in ("place", "block", "blocks"))
+            settled += flight(sizes[start:end], chances[start:end], random.Random(f"{seed} {turn} {place} {block}"), blocks == 1)
+        return cell.assign(chance=settled)
 
-    done, turn, open_ = None, 0, units
+    done, turn, count = None, 0, sources.agg(F.sum("n")).first()[0] or 0
     while True:
+        cells = F.lit(-(-count // BLOCK_ROWS) or 1)
         blocked = open_.withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), F.col("blocks")))
-        settled = saved(blocked.groupBy("place", "block").applyInPandas(settle, blocked.schema))
+        cell = F.pmod(F.xxhash64("place") + F.col("block"), cells)  # the blocks of a large source lie in cells of their own
+        settled = saved(blocked.groupBy(cell).applyInPandas(settle, blocked.schema))
         fractional = F.col("chance").between(_SETTLED, 1 - _SETTLED)
         closed = settled.where(~fractional)
-        done = closed if done is None else done.union(closed)
-        left = {r.place: r.n for r in settled.where(fractional).groupBy("place").agg(F.count("*").alias("n")).collect()}
-        if not left:
+        done = closed if done is None else done.unionByName(closed)
+        left = saved(settled.where(fractional).groupBy("place").agg(F.count("*").alias("n")))
+        count = left.agg(F.sum("n")).first()[0]
+        if not count:
             break
         turn += 1
-        blocks = F.create_map(*(F.lit(x) for place, n in left.items() for x in (place, -(-n // BLOCK_ROWS))))
-        open_ = settled.where(fractional).drop("block").withColumn("blocks", blocks[F.col("place")].cast("long"))
+        open_ = settled.where(fractional).drop("block", "blocks").join(small(left), "place").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)).drop("n")
     return done.select(
         F.col("doc_id").alias(id_col), "size", "source_size", "target", (F.col("whole") + F.round("chance")).cast("int").alias("copies")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.boilerplate import drop_boilerplate_lines, host_of, visible_lines
 from encore.llm.components import connected_components
-from encore.llm.mixing import capped_targets, mix_sources, repeat_documents
+from encore.llm.mixing import mix_sources, repeat_documents, source_targets
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.quality import TextMeasures, passing_documents, quality_cascade
 from encore.llm.shards import assign_shards
@@ -140,5 +140,24 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
-def test_targets_stop_at_the_cap():
-    assert capped_targets([10, 100, 0], [3, 1, 1], 3) == pytest.approx([30, 80, 0])
+def test_targets_stop_at_the_cap(spark):
+    def targets(sizes, weights):
+        sources = spark.createDataFrame(list(enumerate(sizes)), "place long, source_size long")
+        return [r.target for r in source_targets(sources, weights, 3).orderBy("place").collect()]
+
+    assert targets([10, 100, 0], [3, 1, 1]) == pytest.approx([30, 80, 0])
+    assert targets([0, 0], [1]) == [0, 0]
+    draw = random.Random(8)
+    sizes = [draw.choice((0, 1, 30, 2000)) * draw.randint(1, 9) for _ in range(300)]
+    got, weights = targets(sizes, [1, 2, 3]), [1 + i % 3 for i in range(300)]
+    assert sum(got) == pytest.approx(sum(sizes))
+    levels = [t / w for t, s, w in zip(got, sizes, weights) if t < 3 * s * (1 - 1e-12)]
+    assert levels == pytest.approx([max(levels)] * len(levels)) and all(t <= 3 * s for t, s in zip(got, sizes))
+    assert all(3 * s / w <= max(levels) * (1 + 1e-12) for t, s, w in zip(got, sizes, weights) if t >= 3 * s * (1 - 1e-12))
+
+
+def test_more_sources_than_one_machine_would_list(spark):
+    many = spark.range(150_000).select(
+        F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("site"), "id")).alias("source"))
+    got = mix_sources(many).agg(F.count("*").alias("n"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.countDistinct("target").alias("targets")).first()
+    assert got.n == 150_000 and abs(got.taken - 450_000) < 4500 and got.targets == 3
