@@ -24,6 +24,7 @@ from encore.operators import enrich as en
 from encore.operators import quality as qa
 from encore.plans import catalog as cat
 from encore.plans import marts
+from encore.plans.credits import song_credits
 from encore.session import scratch_folder
 from encore.sources.files import Files
 from encore.sources.quarantine import load_with_quarantine
@@ -376,6 +377,14 @@ def unified_artists_job(spark: SparkSession, root: str) -> DataFrame:
     return marts.unified_artists(written, read_table(spark, root, "raw_songs"), read_table(spark, root, "raw_streaming_metrics"))
 
 
+def song_credits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write which artist every id belongs to, then credit each song's own artist and guests."""
+    dictionary = read_table(spark, root, "name_dictionary")
+    identities = marts.artist_identities(read_table(spark, root, "raw_artists"), dictionary)
+    written = spark.read.parquet(write_table(identities, Workspace(spark, "credits").path("warehouse"), "artist_identities"))
+    return song_credits(read_table(spark, root, "raw_songs"), written, dictionary)
+
+
 def enriched_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the enriched song catalog as a table and return it."""
     given = (read_table(spark, root, n) for n in ("raw_artists", "raw_albums", "raw_songs", "name_dictionary", "title_glossary"))
