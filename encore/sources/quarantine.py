@@ -19,22 +19,41 @@ from pyspark.sql import functions as F
 from encore.functions.scores import NOW
 from encore.operators.cleaning import CLEANERS
 from encore.operators.quality import FOREIGN_KEYS, row_checks
+from encore.session import checkpoint_root
 from encore.sources.schemas import ENTITIES, TABLES
 from encore.sources.staging import STG_PARTITIONING, write_partitioned
 from encore.sources.tables import read_table, table_path, write_table
 
 PLACE = "_place"  # the file and line of a row, which tells identical copies apart
+IDS_PER_TASK = 1_000_000
+BROADCAST_IDS = 1_000_000
+
+
+def repeated_ids(valid: DataFrame, key: str) -> DataFrame:
+    """The ids that more than one row has; broadcast in joins unless they are very many.
+
+    Only ids are shuffled, ``IDS_PER_TASK`` rows to a task, so that no task needs more memory for a larger table.
+    """
+    checkpoint_root(valid.sparkSession)
+    ids = valid.select(key)
+    counts = ids.repartition(1 + ids.count() // IDS_PER_TASK, key).groupBy(key).count()
+    found = counts.where("count > 1").select(key).checkpoint(eager=True)
+    return F.broadcast(found) if found.count() <= BROADCAST_IDS else found
 
 
 def standing_rows(valid: DataFrame, key: str) -> DataFrame:
     """The latest row of each ``key``, with ``_loads``, the number of its rows.
 
     The latest has the highest ``created_at``, then the highest other columns
-    in order, NULLs lowest. Rows of one id are reduced before the shuffle.
+    in order, NULLs lowest. Rows are compared, which sorts them, only where an
+    id has several; all others stand as they are read.
     """
+    repeated = repeated_ids(valid, key)
+    once = valid.join(repeated, key, "left_anti").withColumn("_loads", F.lit(1).cast("long"))
     others = [c for c in valid.columns if c not in (key, "created_at")]
-    latest = valid.groupBy(key).agg(F.max(F.struct("created_at", *others)).alias("_row"), F.count("*").alias("_loads"))
-    return latest.select(*(F.col(c if c == key else f"_row.{c}").alias(c) for c in valid.columns), "_loads")
+    latest = valid.join(repeated, key, "left_semi").groupBy(key)
+    latest = latest.agg(F.max(F.struct("created_at", *others)).alias("_row"), F.count("*").alias("_loads"))
+    return once.unionByName(latest.select(*(F.col(c if c == key else f"_row.{c}").alias(c) for c in valid.columns), "_loads"))
 
 
 def load_with_quarantine(spark: SparkSession, raw_root: str, warehouse: str, now: dt.datetime = NOW) -> DataFrame:

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from encore.sources.quarantine import load_with_quarantine
+from encore.sources.quarantine import load_with_quarantine, standing_rows
 from encore.sources.tables import read_table, write_table
 from encore.streaming import jobs
 from tests.test_marts import rows_for
@@ -56,6 +56,17 @@ def test_every_row_is_trusted_or_quarantined(spark, soiled, tmp_path):
     assert read_table(spark, f"{out}/trusted", "stg_artists").first().artist_name == "Latest"
 
 
+def test_only_rows_of_repeated_ids_are_sorted(spark, capsys):
+    rows = spark.createDataFrame([(1, DAY(1), "a"), (1, DAY(2), "b"), (1, DAY(2), "c"), (2, DAY(1), None), (3, None, "d")], "id long, created_at timestamp_ntz, name string")
+    standing = standing_rows(rows, "id")
+    assert sorted((r.id, r.name, r._loads) for r in standing.collect()) == [(1, "c", 3), (2, None, 1), (3, "d", 1)]
+    capsys.readouterr()
+    standing.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    below_sort = plan[plan.rindex(" Sort ["):]
+    assert "LeftSemi" in below_sort
+
+
 def test_each_night_logs_what_it_brought(spark, soiled, tmp_path):
     feeds, state = str(tmp_path / "feeds"), str(tmp_path / "state")
     change = lambda seq, action, id_: {"seq": seq, "action": action, "is_update": False, "artist_id": id_, "artist_name": "n"}
