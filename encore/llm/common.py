@@ -69,9 +69,17 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def by_cores(rows: DataFrame) -> DataFrame:
+    """A saved narrow table in no more partitions than the cluster has cores.
+
+    For sums and counts, which otherwise write shuffle files for each of its many, often tiny, partitions.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """A saved narrow table, to be broadcast if it has at most ``limit`` rows."""
-    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+    return F.broadcast(rows) if by_cores(rows).limit(limit + 1).count() <= limit else rows
 
 
 def free_name(rows: DataFrame, name: str) -> str:

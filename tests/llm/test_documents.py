@@ -161,3 +161,15 @@ def test_more_sources_than_one_machine_would_list(spark):
         F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("site"), "id")).alias("source"))
     got = mix_sources(many).agg(F.count("*").alias("n"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.countDistinct("target").alias("targets")).first()
     assert got.n == 150_000 and abs(got.taken - 450_000) < 4500 and got.targets == 3
+
+
+def test_few_links_take_few_tasks_whatever_the_session_shuffles_into(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        groups = connected_components(spark.createDataFrame([(1, 2), (3, 2), (4, 3), (9, 8)], "a long, b long"))
+        assert sorted(map(tuple, groups.collect())) == [(2, 1), (3, 1), (4, 1), (9, 8)]
+        assert groups.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(setting, before)
