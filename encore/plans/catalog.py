@@ -145,10 +145,13 @@ def rollup_from_chain(chain: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def catalog_rollup(
-    artists: DataFrame, albums: DataFrame, songs: DataFrame, metrics: DataFrame, as_of: dt.date = AS_OF
+    artists: DataFrame, albums: DataFrame, songs: DataFrame, metrics: DataFrame, as_of: dt.date = AS_OF, totals: DataFrame | None = None
 ) -> DataFrame:
-    """One row per artist, album and song with summed plays, mean rates, engagement and tier."""
-    return rollup_from_chain(catalog_chain(artists, albums, songs, as_of), song_play_totals(metrics))
+    """One row per artist, album and song with summed plays, mean rates, engagement and tier.
+
+    ``totals`` is ``song_play_totals(metrics)``, for callers that have it stored.
+    """
+    return rollup_from_chain(catalog_chain(artists, albums, songs, as_of), song_play_totals(metrics) if totals is None else totals)
 
 
 def artist_performance(
@@ -158,6 +161,7 @@ def artist_performance(
     metrics: DataFrame,
     as_of: dt.date = AS_OF,
     fanout: bool = True,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Per artist: attributes, contract status, album and song counts, streams and mean rates.
 
@@ -166,6 +170,7 @@ def artist_performance(
     copies). That product is never built: per-artist album and song
     aggregates are joined to the grouped artists and the fan-out factor is
     applied arithmetically. ``fanout=False`` gives the true totals.
+    ``totals`` is ``song_play_totals(metrics)``, for callers that have it stored.
     """
     keys = ["artist_id", "artist_name", "country_code", "genre_primary", "monthly_listeners",
             "social_followers", "contract_end_date", "quality_score"]
@@ -176,7 +181,8 @@ def artist_performance(
         F.sum("_n").alias("_album_rows"), F.count(F.lit(1)).alias("album_count")
     )
 
-    per_song = left_join_few_matches(songs.select("artist_id", "song_id"), song_play_totals(metrics), "song_id")
+    totals = song_play_totals(metrics) if totals is None else totals
+    per_song = left_join_few_matches(songs.select("artist_id", "song_id"), totals, "song_id")
     song_stats = per_song.groupBy("artist_id").agg(
         F.count_distinct("song_id").alias("song_count"),
         F.sum("sum_streams").alias("_streams"),

@@ -5,9 +5,12 @@ from decimal import Decimal
 
 import pytest
 
+from encore.plans import catalog
 from encore.sources.quarantine import load_with_quarantine, standing_rows
+from encore.sources.schemas import ENTITIES
 from encore.sources.tables import read_table, write_table
 from encore.streaming import jobs
+from tests.helpers import same_rows
 from tests.test_marts import rows_for
 
 DAY = lambda d: dt.datetime(2025, 1, d)
@@ -85,3 +88,22 @@ def test_each_night_logs_what_it_brought(spark, soiled, tmp_path):
     second = night(change(4, "INSERT", 1), change(7, "INSERT", 7))
     assert second == first | {2: (2, 1, 4)}
     assert night() == second | {3: (0, 0, 4)}
+
+
+def test_plays_are_summed_once_for_all_reports_of_a_night(spark, soiled, tmp_path, monkeypatch):
+    play = {"action": "INSERT", "is_update": False, "platform": "deezer", "region": "USA", "metric_date": dt.date(2025, 1, 2), "stream_count": 7}
+    changes = [play | {"seq": 1, "metric_id": 1, "song_id": 100}, play | {"seq": 2, "metric_id": 9, "song_id": None}]
+    for _, _, _, feed in ENTITIES.values():
+        write_table(rows_for(spark, feed, changes if feed == "metric_changes" else []), soiled, feed)
+    write_table(rows_for(spark, "quality_history", []), soiled, "quality_history")
+
+    summed, state = [], str(tmp_path / "state")
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "song_play_totals", lambda plays, totals=catalog.song_play_totals: summed.append(1) or totals(plays))
+        night = jobs.nightly_refresh_job(spark, soiled, state=state)
+    assert len(summed) == 1
+    # The two copies of play 1 become one.
+    assert {r.table_name: r.row_count for r in night.collect()} == {"stg_artists": 5, "stg_albums": 2, "stg_songs": 2, "stg_streaming_metrics": 4}
+    tables = [jobs.incremental_clean_job(spark, soiled, entity) for entity in ENTITIES]
+    for report in (catalog.catalog_rollup, catalog.artist_performance):
+        assert same_rows(spark.read.parquet(f"{state}/reports/{report.__name__}").collect(), report(*tables).collect())
