@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.scores import NOW
 from encore.operators.cleaning import CLEANERS
+from encore.operators.joins import left_join_few_matches
 from encore.operators.quality import FOREIGN_KEYS, row_checks
 from encore.session import checkpoint_root
 from encore.sources.schemas import ENTITIES, TABLES
@@ -56,6 +57,23 @@ def standing_rows(valid: DataFrame, key: str) -> DataFrame:
     return once.unionByName(latest.select(*(F.col(c if c == key else f"_row.{c}").alias(c) for c in valid.columns), "_loads"))
 
 
+def judged_rows(rows: DataFrame, name: str, key: str, parents: list[tuple[str, DataFrame]]) -> DataFrame:
+    """All rows of a RAW table with the ``reason`` to refuse them, NULL for accepted ones.
+
+    ``rows`` has each row's ``PLACE``; ``parents`` has, per column that names a parent, the ids there are, as ``_parent`` and ``_known``.
+    """
+    broken = reduce(lambda x, y: x | y, row_checks(name).values())
+    # Ids with one row have nothing to compare, so only the others are looked up.
+    latest = standing_rows(rows.where(~broken), key).where("_loads > 1").select(key, F.col(PLACE).alias("_stands"))
+    judged = left_join_few_matches(rows, latest, key)
+    judged = judged.withColumn("reason", F.when(broken, "invalid").when(F.col(PLACE) != F.col("_stands"), "superseded"))
+    for column, known in parents:
+        # Refused rows look for no parent.
+        judged = left_join_few_matches(judged.withColumn("_parent", F.when(F.col("reason").isNull(), F.col(column))), known, "_parent")
+        judged = judged.withColumn("reason", F.coalesce("reason", F.when(F.col("_known").isNull(), "orphan"))).drop("_parent", "_known")
+    return judged
+
+
 def load_with_quarantine(spark: SparkSession, raw_root: str, warehouse: str, now: dt.datetime = NOW) -> DataFrame:
     """Write ``trusted/<STG table>`` and ``quarantine/<RAW table>`` under ``warehouse``; return what was quarantined.
 
@@ -64,31 +82,20 @@ def load_with_quarantine(spark: SparkSession, raw_root: str, warehouse: str, now
     that wasn't accepted, copies included. A second run over the same input
     writes the same tables.
     """
-    trusted, quarantine, standing_root = (f"{warehouse.rstrip('/')}/{part}" for part in ("trusted", "quarantine", "standing"))
+    trusted, quarantine, judged_root = (f"{warehouse.rstrip('/')}/{part}" for part in ("trusted", "quarantine", "judged"))
     staged = {raw: (key, stg) for key, raw, stg, _ in ENTITIES.values()}
     reports = []
     for entity, (key, name, stg, _) in ENTITIES.items():
         place = F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE)
         rows, columns = read_table(spark, raw_root, name).select("*", place), TABLES[name].fieldNames()
-        broken = reduce(lambda x, y: x | y, row_checks(name).values())
-
-        standing = standing_rows(rows.where(~broken), key).withColumn("_orphan", F.lit(False))
-        for child, column, parent, parent_key, _ in FOREIGN_KEYS:
-            if child == name:
-                known = read_table(spark, trusted, staged[parent][1]).select(F.col(parent_key).alias("_parent"))
-                standing = standing.join(known, F.col(column) == F.col("_parent"), "left")
-                standing = standing.withColumn("_orphan", F.col("_orphan") | F.col("_parent").isNull()).drop("_parent")
-        write_table(standing, standing_root, name)
-        standing = spark.read.parquet(table_path(standing_root, name))
-
-        accepted = CLEANERS[entity](standing.where("NOT _orphan"), now)
-        write_partitioned(accepted, table_path(trusted, stg), STG_PARTITIONING.get(stg))
+        parents = [(column, read_table(spark, trusted, staged[parent][1]).select(F.col(parent_key).alias("_parent"), F.col(parent_key).alias("_known")))
+                   for child, column, parent, parent_key, _ in FOREIGN_KEYS if child == name]
+        write_table(judged_rows(rows, name, key, parents).select(*columns, "reason"), judged_root, name)
+        judged = spark.read.parquet(table_path(judged_root, name))
 
-        # Few ids are loaded twice, so only their rows are compared with the one that stands.
-        repeated = standing.where("_loads > 1").select(F.col(key).alias("_id"), F.col(PLACE).alias("_stands"))
-        superseded = rows.where(~broken).join(repeated, (F.col(key) == F.col("_id")) & (F.col(PLACE) != F.col("_stands")))
-        refused = {"invalid": rows.where(broken), "superseded": superseded, "orphan": standing.where("_orphan")}
-        write_table(reduce(DataFrame.unionByName, [r.select(*columns, F.lit(why).alias("reason")) for why, r in refused.items()]), quarantine, name)
+        accepted = CLEANERS[entity](judged.where("reason IS NULL"), now)
+        write_partitioned(accepted, table_path(trusted, stg), STG_PARTITIONING.get(stg))
+        write_table(judged.where("reason IS NOT NULL"), quarantine, name)
         written = spark.read.parquet(table_path(quarantine, name))
         reports.append(written.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "created_at", "reason"))
     return reduce(DataFrame.unionByName, reports)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from encore.plans import catalog
+from encore.sources import quarantine
 from encore.sources.quarantine import load_with_quarantine, standing_rows
 from encore.sources.schemas import ENTITIES
 from encore.sources.tables import read_table, write_table
@@ -70,6 +71,25 @@ def test_only_rows_of_repeated_ids_are_sorted(spark, capsys):
     assert "LeftSemi" in below_sort
 
 
+def test_refused_rows_are_found_without_reading_a_table_again(spark, soiled, tmp_path, monkeypatch, capsys):
+    scans = {}
+
+    def counted(rows, root, name, write=quarantine.write_table):
+        capsys.readouterr()
+        rows.explain()
+        scans.setdefault(name, []).append("_metadata" in capsys.readouterr().out)  # which only scans of RAW tables have
+        return write(rows, root, name)
+
+    songs = [{"song_id": s, "album_id": 10, "artist_id": a, "song_title": t} for s, a, t in
+             ((100, 1, "stands"), (100, 1, None), (101, None, "no artist"), (None, 1, "no id"), (None, None, None), (102, 1, "twice"), (102, 1, "twice"), (103, 9, "orphan"))]
+    write_table(rows_for(spark, "raw_songs", songs), soiled, "raw_songs")
+    monkeypatch.setattr(quarantine, "write_table", counted)
+    refused = load_with_quarantine(spark, soiled, str(tmp_path / "out")).where("table_name = 'raw_songs'").collect()
+    assert sorted((r.row_id or 0, r.reason) for r in refused) == [
+        (0, "invalid"), (0, "invalid"), (100, "invalid"), (101, "invalid"), (102, "superseded"), (103, "orphan")]
+    assert set(map(tuple, scans.values())) == {(True, False)}  # once to judge all rows, then no more
+
+
 def test_each_night_logs_what_it_brought(spark, soiled, tmp_path):
     feeds, state = str(tmp_path / "feeds"), str(tmp_path / "state")
     change = lambda seq, action, id_: {"seq": seq, "action": action, "is_update": False, "artist_id": id_, "artist_name": "n"}
