streaming_trends_live: shuffle only play counts by song, and look songs up once a batch

Symptom: Starting the trends shuffled nine sums for almost every play, twice, and each batch searched the whole table of songs three times.
Evidence: On 3.3 million plays and their changes (0.08 GB) the job wrote 838 MB of shuffle data, read 25.4 million rows and took 900 CPU seconds a GB; its largest task needed 117 MB.
Fix: Sums are added up by day, platform and region before any shuffle; only the number of plays is kept by song. The songs that a batch touches are looked up once and kept for all three uses. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1545 -> 1328 s, shuffle 7.82 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 1.91 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 6940 -> 4758 s, shuffle 42.37 -> 29.87 GB, spill 5.96 -> 0.00 GB, read 14.98 -> 11.60 GB, longest task 58 -> 18 s, peak JVM execution memory of a task 919 -> 805 MB; with hot keys, at 1 GB of input CPU 1447 -> 1213 s, shuffle 6.99 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.82 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -60,9 +60,10 @@ class LiveTrends:
         if not self.groups.has_base():
             self.plays.buckets = self.songs.buckets = 1 + plays.count() // PLAYS_PER_BUCKET
             self.plays.write_base(plays)
-            self.songs.write_base(_added([_measured(self.plays.base())], SONG_KEYS))
-            one = F.col("song_id").isNotNull().cast("long")
-            self.groups.write_base(_added([self.songs.base().withColumn("songs", one)], TREND_KEYS))
+            # Nearly every play has a song and group of its own, so only their number is shuffled by song; sums go straight to their group.
+            measured = _measured(self.plays.base())
+            self.songs.write_base(_added([measured.select(*SONG_KEYS, "plays")], SONG_KEYS))
+            self.groups.write_base(_added([measured, _existing(self.songs.base())], TREND_KEYS))
 
     def apply(self, batch: DataFrame, batch_id: int, now: dt.datetime = NOW) -> None:
         """Apply one batch of play changes. All it reads is as of before the batch, so a replay writes the same."""
@@ -75,7 +76,8 @@ class LiveTrends:
         former = self.plays.rows_of(changes.select("metric_id"), before=batch_id)
         delta = _added([_measured(former, -1), _measured(changes.where(~F.col(DELETED)))], SONG_KEYS).checkpoint()
 
-        songs = self.songs.rows_of(delta.select(*SONG_KEYS), before=batch_id)
+        # Looked up once for the three uses below; no more rows than the batch touches.
+        songs = self.songs.rows_of(delta.select(*SONG_KEYS), before=batch_id).checkpoint()
         left = _added([songs, delta.select(*SONG_KEYS, "plays")], SONG_KEYS)
         moved = _added([delta.drop("song_id"), _existing(songs, -1), _existing(left.where("plays > 0"))], TREND_KEYS)
         groups = _added([self.groups.rows_of(delta.select(*TREND_KEYS).distinct(), before=batch_id), moved], TREND_KEYS)

@@ -14,8 +14,9 @@ from encore.sources.tables import read_table, table_path
 from encore.streaming import incremental as inc
 from encore.streaming.changes import apply_feed, table_changes, upsert_inserts
 from encore.streaming.store import KeyedStore
-from encore.streaming.trends import LiveTrends
+from encore.streaming.trends import SONG_KEYS, LiveTrends
 from tests.helpers import same_rows
+from tests.test_marts import rows_for
 
 
 def split_feed(spark, feed, parts):
@@ -126,6 +127,25 @@ def test_live_trends_equal_trends_of_current_plays(spark, sf01):
     assert same_rows(trends.current().collect(), expected)
 
 
+def test_live_trends_look_songs_up_once_by_their_number_of_plays(spark, tmp_path, monkeypatch, capsys):
+    play = lambda metric, song, **more: {"metric_id": metric, "song_id": song, "platform": "deezer", "region": "USA", "metric_date": dt.date(2025, 1, 1)} | more
+    raw = rows_for(spark, "raw_streaming_metrics", [
+        play(1, 7, stream_count=5), play(1, 7, stream_count=5), play(2, 7), play(3, None, stream_count=2), play(4, None, platform=None), play(5, 8, region="France")])
+    feed = rows_for(spark, "metric_changes", [
+        {"seq": seq, "action": action, "is_update": False} | row for seq, action, row in
+        ((1, "DELETE", play(2, 7)), (2, "INSERT", play(6, None)), (3, "INSERT", play(1, 9, playlist_adds=3)), (4, "DELETE", play(5, 8)), (5, "INSERT", play(7, 8)))])
+    trends = LiveTrends(spark, str(tmp_path / "trends"), clean_metrics(raw))
+    assert trends.songs.base().columns == [*SONG_KEYS, "plays"]
+    assert same_rows(trends.current().collect(), streaming_trends(clean_metrics(raw)).collect())
+
+    capsys.readouterr()
+    with monkeypatch.context() as m:
+        m.setattr(trends.songs, "write_changes", lambda rows, batch, write=trends.songs.write_changes: (rows.explain(), write(rows, batch)))
+        trends.apply(feed, 0)
+    assert "FileScan" not in capsys.readouterr().out
+    assert same_rows(trends.current().collect(), streaming_trends(clean_metrics(apply_feed(raw, feed, "metric_id"))).collect())
+
+
 def test_table_changes_round_trip(spark, sf01):
     before = read_table(spark, sf01, "raw_artists")
     after = apply_feed(before, read_table(spark, sf01, "artist_changes"), "artist_id")
